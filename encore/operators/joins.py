@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be shipped whole to every task (a few hundred MB at most
+# for the narrow projections used here). Larger sides go through a shuffle join, where
+# adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows, else leave it to the planner.
+
+    The check is a row count of the (usually narrow, filtered) side; the count stops being
+    exact work only above the bound, where `limit` cuts it short.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
