@@ -68,25 +68,26 @@ def build_dim_time(events: DataFrame) -> DataFrame:
     return seconds.select("start_time", *time_parts(F.col("start_time")))
 
 
-def title_matches(songs: DataFrame) -> DataFrame:
-    """The (title, song_id, artist_id) projection of the catalogue used by the title join."""
+def title_matches(songs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The (title, song_id, artist_id, extra...) projection of the catalogue for the title join."""
     return songs.where(F.col("title").isNotNull()).select(
-        F.col("title").alias("_title"), "song_id", "artist_id"
+        F.col("title").alias("_title"), "song_id", "artist_id", *extra
     )
 
 
-def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
+def fact_rows(events: DataFrame, songs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Song-play fact rows without ids: every play joined to catalogue records by exact title.
 
     A title shared by n records gives n rows; a play without a match keeps one row with null
-    song_id and artist_id. A play with null userId, userAgent or ts fails.
+    song_id and artist_id. A play with null userId, userAgent or ts fails. `extra` catalogue
+    columns of the matched record ride along at the end.
     """
     p = not_null_guard(
         plays(events).select("ts", "userId", "level", "sessionId", "location", "userAgent", "song"),
         ["ts", "userId", "userAgent"],
         "fact_songplay",
     )
-    catalogue = broadcast_if_small(title_matches(songs))
+    catalogue = broadcast_if_small(title_matches(songs, extra))
     joined = p.join(catalogue, p["song"] == catalogue["_title"], "left")
     return joined.select(
         start_time("ts").alias("start_time"),
@@ -97,6 +98,7 @@ def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("sessionId").cast("long").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *extra,
     )
 
 
