@@ -89,20 +89,20 @@ def previous_in_order(
     return joined.select(*keep, *fixed)
 
 
-def not_null_guard(df: DataFrame, columns: list[str], table: str) -> DataFrame:
-    """Fail the query that consumes `df` when a required column holds NULL.
+def fail_when(df: DataFrame, checks: list[tuple[Column, str]]) -> DataFrame:
+    """Keep all rows, but fail the query that reads `df` when any check condition holds.
 
-    The check sits inside the written projection, so it runs with the write and cannot be
-    pruned away.
+    The checks form a filter, which column pruning never removes, so any plan that reads
+    these rows runs them. `checks` holds (condition, message) pairs, tested in order.
     """
-    guarded = []
-    for c in df.columns:
-        if c in columns:
-            guarded.append(
-                F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{table}: NULL in required column {c}")))
-                .otherwise(F.col(c))
-                .alias(c)
-            )
-        else:
-            guarded.append(F.col(c))
-    return df.select(*guarded)
+    if not checks:
+        return df
+    expr = None
+    for cond, msg in checks:
+        expr = F.when(cond, F.raise_error(F.lit(msg))) if expr is None else expr.when(cond, F.raise_error(F.lit(msg)))
+    return df.where(expr.otherwise(F.lit(True)))
+
+
+def not_null_guard(df: DataFrame, columns: list[str], table: str) -> DataFrame:
+    """Fail the query that reads `df` when a required column holds NULL."""
+    return fail_when(df, [(F.col(c).isNull(), f"{table}: NULL in required column {c}") for c in columns])
