@@ -75,19 +75,25 @@ def title_matches(songs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def fact_rows(events: DataFrame, songs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def fact_rows(events: DataFrame, songs: DataFrame, extra: tuple[str, ...] = (),
+              broadcast: bool | None = None) -> DataFrame:
     """Song-play fact rows without ids: every play joined to catalogue records by exact title.
 
     A title shared by n records gives n rows; a play without a match keeps one row with null
     song_id and artist_id. A play with null userId, userAgent or ts fails. `extra` catalogue
-    columns of the matched record ride along at the end.
+    columns of the matched record ride along at the end. `broadcast` forces the choice of
+    shipping the catalogue projection to every task; by default its size is checked.
     """
     p = not_null_guard(
         plays(events).select("ts", "userId", "level", "sessionId", "location", "userAgent", "song"),
         ["ts", "userId", "userAgent"],
         "fact_songplay",
     )
-    catalogue = broadcast_if_small(title_matches(songs, extra))
+    catalogue = title_matches(songs, extra)
+    if broadcast is None:
+        catalogue = broadcast_if_small(catalogue)
+    elif broadcast:
+        catalogue = F.broadcast(catalogue)
     joined = p.join(catalogue, p["song"] == catalogue["_title"], "left")
     return joined.select(
         start_time("ts").alias("start_time"),

@@ -47,21 +47,34 @@ class TableStore:
         self.root = root.rstrip("/")
         self.schemas = schemas or {}
         self._manifest_path = f"{self.root}/_manifest"
+        self._entries: list | None = None
 
     # manifest -----------------------------------------------------------------------
     def entries(self) -> list:
-        """All manifest rows in commit order (a small metadata table)."""
-        try:
-            rows = self.spark.read.schema(MANIFEST).parquet(self._manifest_path).collect()
-        except Exception as exc:  # no manifest yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(rows, key=lambda r: r.seq)
+        """All manifest rows in commit order (a small metadata table, read once per store)."""
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(MANIFEST).parquet(self._manifest_path).collect()
+            except Exception as exc:  # no manifest yet
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                rows = []
+            self._entries = sorted(rows, key=lambda r: r.seq)
+        return self._entries
 
     def _record(self, table: str, action: str, location=None, rows=None, run_id=None, note=None) -> None:
-        row = (time.time_ns(), table, action, location, rows, run_id, note)
-        self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.mode("append").parquet(self._manifest_path)
+        self.commit([(table, action, location, rows, run_id, note)])
+
+    def commit(self, pending: list[tuple]) -> None:
+        """Append manifest rows (table, action, location, rows, run_id, note) in one write.
+
+        Everything in one commit becomes visible together.
+        """
+        base = time.time_ns()
+        rows = [(base + i, *p) for i, p in enumerate(pending)]
+        df = self.spark.createDataFrame(rows, MANIFEST)
+        df.coalesce(1).write.mode("append").parquet(self._manifest_path)
+        self.entries().extend(df.collect())
 
     def current_locations(self, table: str) -> list[str]:
         locs: list[str] = []
@@ -112,35 +125,66 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*locs)
 
+    def read_latest(self, table: str) -> DataFrame:
+        """Only the most recently written folder of a table."""
+        return self.spark.read.parquet(self.current_locations(table)[-1])
+
     def row_count(self, table: str) -> int:
         total = 0
         for e in self.entries():
-            if e.table_name != table:
+            if e.table_name != table or e.action == "mark":
                 continue
             if e.action == "reset":
                 total = 0
-            elif e.action == "replace":
-                total = e.row_count
-            elif e.action == "append":
-                total += e.row_count
+                continue
+            n = e.row_count if e.row_count is not None else self.spark.read.parquet(e.location).count()
+            total = n if e.action == "replace" else total + n
         return total
 
-    def write(
+    def stage(
         self,
         table: str,
         df: DataFrame,
         mode: str = "append",
         sort_keys: list[str] | None = None,
         run_id: str | None = None,
-    ) -> int:
-        """Write `df` as new content of `table` (mode 'append' or 'replace'); returns its rows."""
+        range_partition: bool = True,
+    ) -> tuple:
+        """Write `df` to a new folder of `table`; return the manifest row that would publish it."""
         if mode not in ("append", "replace"):
             raise ValueError(mode)
         location = f"{self.root}/{table}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        sorted_for_storage(df, sort_keys).write.parquet(location)
-        rows = self.spark.read.parquet(location).count()
-        self._record(table, mode, location, rows, run_id)
-        return rows
+        if sort_keys and not range_partition:
+            df = df.sortWithinPartitions(*sort_keys)
+        elif sort_keys:
+            df = sorted_for_storage(df, sort_keys)
+        df.write.parquet(location)
+        return (table, mode, location, None, run_id, None)
+
+    def write(
+        self,
+        table: str,
+        df: DataFrame,
+        mode: str = "append",
+        sort_keys: list[str] | None = None,
+        run_id: str | None = None,
+    ) -> None:
+        """Write `df` as new content of `table` (mode 'append' or 'replace').
+
+        The rows are committed to a new folder first; only then does the manifest name it.
+        """
+        self.commit([self.stage(table, df, mode, sort_keys, run_id)])
+
+    def compact(self, table: str, max_parts: int = 8, sort_keys: list[str] | None = None,
+                run_id: str | None = None) -> None:
+        """Rewrite a table made of more than `max_parts` appended folders as one version."""
+        if len(self.current_locations(table)) > max_parts:
+            self.write(table, self.read(table), "replace", sort_keys, run_id=run_id)
+
+    def register_views(self, tables: list[str]) -> None:
+        """Expose the current content of tables as temporary views for Spark SQL."""
+        for t in tables:
+            self.read(t).createOrReplaceTempView(t)
 
     def counts(self, tables: list[str]) -> DataFrame:
         """(table_name, row_count) for the given tables."""
