@@ -76,19 +76,18 @@ def title_matches(songs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def fact_rows(events: DataFrame, songs: DataFrame, extra: tuple[str, ...] = (),
-              broadcast: bool | None = None) -> DataFrame:
+              broadcast: bool | None = None, checked: bool = False) -> DataFrame:
     """Song-play fact rows without ids: every play joined to catalogue records by exact title.
 
     A title shared by n records gives n rows; a play without a match keeps one row with null
-    song_id and artist_id. A play with null userId, userAgent or ts fails. `extra` catalogue
+    song_id and artist_id. With `checked`, as when the fact table is written, a play with null
+    userId, userAgent or ts fails the job; reports leave it unchecked. `extra` catalogue
     columns of the matched record ride along at the end. `broadcast` forces the choice of
     shipping the catalogue projection to every task; by default its size is checked.
     """
-    p = not_null_guard(
-        plays(events).select("ts", "userId", "level", "sessionId", "location", "userAgent", "song"),
-        ["ts", "userId", "userAgent"],
-        "fact_songplay",
-    )
+    p = plays(events).select("ts", "userId", "level", "sessionId", "location", "userAgent", "song")
+    if checked:
+        p = not_null_guard(p, ["ts", "userId", "userAgent"], "fact_songplay")
     catalogue = title_matches(songs, extra)
     if broadcast is None:
         catalogue = broadcast_if_small(catalogue)
@@ -110,7 +109,7 @@ def fact_rows(events: DataFrame, songs: DataFrame, extra: tuple[str, ...] = (),
 
 def build_fact_songplay(events: DataFrame, songs: DataFrame, id_base: int = 0) -> DataFrame:
     """The song-play fact with a unique non-negative songplay_id per row."""
-    return with_row_ids(fact_rows(events, songs), "songplay_id", id_base)
+    return with_row_ids(fact_rows(events, songs, checked=True), "songplay_id", id_base)
 
 
 def match_by_title_and_artist(events: DataFrame, songs: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def star_tables(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
         "dim_song": star.build_dim_song(songs),
         "dim_artist": star.build_dim_artist(songs),
         "dim_time": star.build_dim_time(events),
-        "fact_songplay": star.fact_rows(events, songs),
+        "fact_songplay": star.fact_rows(events, songs, checked=True),
     }
 
 
@@ -204,7 +204,7 @@ def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFra
         if str(day) in done:
             continue
         rows = dated.where(F.col("_file_date").eqNullSafe(F.lit(day))).drop("_file_date", "log_file")
-        fact = with_row_ids(star.fact_rows(rows, catalogue, broadcast=small).sortWithinPartitions("user_id"), "songplay_id", next_id)
+        fact = with_row_ids(star.fact_rows(rows, catalogue, broadcast=small, checked=True).sortWithinPartitions("user_id"), "songplay_id", next_id)
         staged = [
             store.stage("fact_songplay", fact.select(*TABLE_SCHEMAS["fact_songplay"].names), "append"),
             store.stage("dim_time", incremental.new_time_rows(store.read("dim_time"), rows), "append",

@@ -55,7 +55,7 @@ def build_dim_time(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact_songplay(spark: SparkSession, root: str) -> DataFrame:
     """Song-play fact: plays joined to the catalogue by exact title, with row ids."""
-    rows = star.fact_rows(staged_events(spark, root), song_catalog(spark, root))
+    rows = star.fact_rows(staged_events(spark, root), song_catalog(spark, root), checked=True)
     path = f"{work_dir(spark, 'fact_songplay')}/fact_songplay"
     write_fact(rows, path)
     return spark.read.parquet(path)
@@ -88,10 +88,15 @@ def enriched_songplays(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def song_titles_and_artists(songs: DataFrame) -> DataFrame:
-    """(song_id, title, artist_name): one record's title per song and its dimension artist name."""
-    rec = star.one_record_per_song(songs).select("song_id", "title", "artist_id")
-    art = star.build_dim_artist(songs).select(F.col("artist_id").alias("_aid"), F.col("name").alias("artist_name"))
+def song_titles_and_artists(songs: DataFrame, song_ids: DataFrame) -> DataFrame:
+    """(song_id, title, artist_name) for `song_ids`: one record's title and its artist's dimension name.
+
+    Only the records of those songs and of their artists are read, but the artist name is
+    chosen among all records of the artist, as the artist dimension does.
+    """
+    rec = star.one_record_per_song(songs.join(song_ids, "song_id", "left_semi")).select("song_id", "title", "artist_id")
+    artist_records = songs.join(rec.select("artist_id"), "artist_id", "left_semi")
+    art = star.build_dim_artist(artist_records).select(F.col("artist_id").alias("_aid"), F.col("name").alias("artist_name"))
     return rec.join(art, rec["artist_id"] == art["_aid"], "left").select("song_id", "title", "artist_name")
 
 
@@ -103,7 +108,7 @@ def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
         .groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
     )
     head = top_k(counts, k, [F.desc("plays"), F.asc("song_id")])
-    names = song_titles_and_artists(songs.join(head.select("song_id"), "song_id", "left_semi"))
+    names = song_titles_and_artists(songs, head.select("song_id"))
     out = head.join(broadcast_if_small(names), "song_id", "left")
     return out.select("rank", "song_id", "title", "artist_name", "plays").orderBy("rank")
 

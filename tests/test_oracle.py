@@ -12,6 +12,8 @@ from encore.plans import activity, behaviour, pipeline, reports, star
 MODULES = [star, activity, reports, behaviour, pipeline]
 # Jobs that loop over every delivery day are checked on small built inputs instead.
 SLOW = {"append_daily_files"}
+# Jobs that write the fact table must fail where a play lacks its account or agent (odd tables).
+WRITES_FACT = {"refresh_from_staged", "restart_refresh", "load_and_build_append"}
 
 
 def pairs():
@@ -32,6 +34,10 @@ SCALES = [s for s in ("sf0.001", "odd") if os.path.isdir(data_root(s))]
 @pytest.mark.parametrize("job,fn,sql", pairs(), ids=[p[0] for p in pairs()])
 def test_matches_reference_sql(spark, scale, job, fn, sql):
     root = data_root(scale)
+    if scale == "odd" and job in WRITES_FACT:
+        with pytest.raises(Exception, match="NULL in required column"):
+            fn(spark, root).collect()
+        return
     got = fn(spark, root).toPandas()
     want = duck(root).execute(sql).df()
     assert_same_rows(got, want)
