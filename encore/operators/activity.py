@@ -35,25 +35,33 @@ def plays_by_weekday_hour(events: DataFrame) -> DataFrame:
     return p.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("plays"))
 
 
+def _per_account_then_key(e: DataFrame, keys: list[str]) -> DataFrame:
+    """Active accounts, listening accounts, plays and events per key, in two hash aggregates.
+
+    Rows are first combined per (key, account) (partial aggregation keeps a heavy account's
+    rows in map-side buffers), then per key; no row expansion for the two distinct counts.
+    """
+    per = e.groupBy(*keys, "userId").agg(
+        F.count(F.lit(1)).alias("_events"), _count_if(F.col("_play")).alias("_plays")
+    )
+    return per.groupBy(*keys).agg(
+        F.count("userId").alias("active_users"),
+        F.count(F.when(F.col("userId").isNotNull() & (F.col("_plays") > 0), F.lit(1))).alias("listening_users"),
+        F.sum("_plays").alias("plays"),
+        F.sum("_events").alias("events"),
+    )
+
+
 def daily_active_users(events: DataFrame) -> DataFrame:
     e = events.select(event_date().alias("event_date"), "userId", _is_play().alias("_play"))
-    return e.groupBy("event_date").agg(
-        F.countDistinct("userId").alias("active_users"),
-        F.countDistinct(F.when(F.col("_play"), F.col("userId"))).alias("listening_users"),
-        _count_if(F.col("_play")).alias("plays"),
-        F.count(F.lit(1)).alias("events"),
-    )
+    return _per_account_then_key(e, ["event_date"])
 
 
 def monthly_active_users(events: DataFrame) -> DataFrame:
     t = start_time()
     e = events.select(F.year(t).cast("int").alias("year"), F.month(t).cast("int").alias("month"),
                       "userId", _is_play().alias("_play"))
-    return e.groupBy("year", "month").agg(
-        F.countDistinct("userId").alias("active_users"),
-        F.countDistinct(F.when(F.col("_play"), F.col("userId"))).alias("listening_users"),
-        _count_if(F.col("_play")).alias("plays"),
-    )
+    return _per_account_then_key(e, ["year", "month"]).drop("events")
 
 
 def dau_mau_stickiness(events: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import week_start
-from encore.operators.joins import broadcast_if_small
 from encore.operators.ranking import top_k, top_k_per_group
 
 
@@ -15,10 +14,11 @@ def top_artists(fact: DataFrame, dim_artist: DataFrame, k: int = 10) -> DataFram
     counts = matched.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")
     )
-    head = top_k(counts, k, [F.desc("plays"), F.asc("artist_id")])
+    # The k-row head is materialized once (checkpoint) and shipped to the name lookup.
+    head = top_k(counts, k, [F.desc("plays"), F.asc("artist_id")]).checkpoint()
     names = dim_artist.select(F.col("artist_id").alias("_aid"), F.col("name").alias("artist_name"))
-    names = names.join(head.select(F.col("artist_id").alias("_aid")), "_aid", "left_semi")
-    out = head.join(broadcast_if_small(names), head["artist_id"] == names["_aid"], "left")
+    names = names.join(F.broadcast(head.select(F.col("artist_id").alias("_aid"))), "_aid", "left_semi")
+    out = head.join(F.broadcast(names), head["artist_id"] == names["_aid"], "left")
     return out.select("rank", "artist_id", "artist_name", "plays", "listeners").orderBy("rank")
 
 

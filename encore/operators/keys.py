@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
@@ -41,11 +42,13 @@ def with_row_ids(df: DataFrame, id_col: str, base: int | Column = 0) -> DataFram
     return df.select((base_col + F.monotonically_increasing_id()).alias(id_col), *df.columns)
 
 
-def _null_safe_keys(keys: list[str]) -> tuple[list[Column], list[str]]:
-    """Key columns made null-safe for equi-joins: a coalesced value plus an is-null flag."""
+def _null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[list[Column], list[str]]:
+    """Key columns made null-safe for equi-joins: the value with nulls replaced, plus an is-null flag."""
     cols, names = [], []
     for i, k in enumerate(keys):
-        cols.append(F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_k{i}"))
+        dtype = df.schema[k].dataType
+        filler = F.lit("") if isinstance(dtype, StringType) else F.lit(0).cast(dtype)
+        cols.append(F.coalesce(F.col(k), filler).alias(f"_k{i}"))
         cols.append(F.col(k).isNull().alias(f"_n{i}"))
         names += [f"_k{i}", f"_n{i}"]
     return cols, names
@@ -58,6 +61,7 @@ def previous_in_order(
     carry: list[str],
     bucket: Column,
     prefix: str = "prev_",
+    keep_keys: bool = False,
 ) -> DataFrame:
     """For each row, the `carry` columns of the row just before it within its key.
 
@@ -65,9 +69,11 @@ def previous_in_order(
     would put a hot key into one task, rows are windowed per (key, bucket), where `bucket`
     is a coarse ordered value such as the hour of the event. The first row of a bucket takes
     its predecessor from the last row of the key's previous non-empty bucket, found on the
-    small per-bucket summary. Null keys form their own group.
+    small per-bucket summary. Null keys form their own group. With `keep_keys`, the internal
+    key columns (_k*, _n*, _b) stay in the output, so a caller windowing again per
+    (key, bucket) reuses the same partitioning without another shuffle.
     """
-    kcols, knames = _null_safe_keys(keys)
+    kcols, knames = _null_safe_keys(df, keys)
     base = df.select("*", *kcols, bucket.alias("_b"))
     w = Window.partitionBy(*knames, "_b").orderBy(*order)
     lagged = base.select(
@@ -85,7 +91,7 @@ def previous_in_order(
         F.when(F.col("_first"), F.col(f"_carry._c_{c}")).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
         for c in carry
     ]
-    keep = [c for c in df.columns]
+    keep = list(df.columns) + (knames + ["_b"] if keep_keys else [])
     return joined.select(*keep, *fixed)
 
 

@@ -30,19 +30,20 @@ def gap_session_starts(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataF
     ts by more than gap_ms; equal ts always share a session.
     """
     rows = events.where(F.col("userId").isNotNull()).select("userId", "ts", "page")
-    prev = previous_in_order(rows, ["userId"], ["ts"], ["ts"], hour_bucket(F.col("ts")))
+    prev = previous_in_order(rows, ["userId"], ["ts"], ["ts"], hour_bucket(F.col("ts")), keep_keys=True)
     flagged = prev.select(
-        "userId", "ts", "page", hour_bucket(F.col("ts")).alias("_b"),
+        "userId", "ts", "page", "_k0", "_n0", "_b",
         F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms), F.col("ts")).alias("_open"),
     )
-    # Latest opening at or before each row, within its hour; rows before the hour's first
-    # opening take the latest opening of earlier hours from the per-hour summary.
-    w = Window.partitionBy("userId", "_b").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
+    # Latest opening at or before each row, within its hour (same partitioning as the lag
+    # step); rows before the hour's first opening take the latest opening of earlier hours
+    # from the per-hour summary.
+    w = Window.partitionBy("_k0", "_n0", "_b").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
     local = flagged.select("*", F.max("_open").over(w).alias("_local"))
-    per_hour = flagged.groupBy("userId", "_b").agg(F.max("_open").alias("_last_open"))
-    wb = Window.partitionBy("userId").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_hour.select("userId", "_b", F.max("_last_open").over(wb).alias("_carry"))
-    joined = local.join(carry, ["userId", "_b"], "left")
+    per_hour = flagged.groupBy("_k0", "_n0", "_b").agg(F.max("_open").alias("_last_open"))
+    wb = Window.partitionBy("_k0", "_n0").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_hour.select("_k0", "_n0", "_b", F.max("_last_open").over(wb).alias("_carry"))
+    joined = local.join(carry, ["_k0", "_n0", "_b"], "left")
     return joined.select("userId", "ts", "page", F.coalesce("_local", "_carry").alias("session_start"))
 
 

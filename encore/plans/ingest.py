@@ -40,9 +40,11 @@ def load_event_log_quarantine(spark: SparkSession, root: str, prefix: str = "")
     """Load accepted lines into staging and set rejected lines aside in a quarantine table."""
     lines, paths = _event_inputs(spark, root, prefix)
     base = work_dir(spark, "event_load")
-    accepted, rejected = raw_json.split_event_lines(lines, paths)
+    classified = raw_json.classify_event_lines(lines, paths).persist()
+    accepted, rejected = raw_json.split_classified(classified)
     accepted.write.parquet(f"{base}/staging_events")
     rejected.write.parquet(f"{base}/quarantine")
+    classified.unpersist()
     return spark.read.parquet(f"{base}/staging_events")
 
 

@@ -91,11 +91,13 @@ def enriched_songplays(spark: SparkSession, root: str) -> DataFrame:
 def song_titles_and_artists(songs: DataFrame, song_ids: DataFrame) -> DataFrame:
     """(song_id, title, artist_name) for `song_ids`: one record's title and its artist's dimension name.
 
-    Only the records of those songs and of their artists are read, but the artist name is
-    chosen among all records of the artist, as the artist dimension does.
+    `song_ids` is a short list (a top-k result), shipped to every task. Only the records of
+    those songs and of their artists are read, but the artist name is chosen among all
+    records of the artist, as the artist dimension does.
     """
-    rec = star.one_record_per_song(songs.join(song_ids, "song_id", "left_semi")).select("song_id", "title", "artist_id")
-    artist_records = songs.join(rec.select("artist_id"), "artist_id", "left_semi")
+    rec = star.one_record_per_song(songs.join(F.broadcast(song_ids), "song_id", "left_semi")).select(
+        "song_id", "title", "artist_id")
+    artist_records = songs.join(F.broadcast(rec.select("artist_id")), "artist_id", "left_semi")
     art = star.build_dim_artist(artist_records).select(F.col("artist_id").alias("_aid"), F.col("name").alias("artist_name"))
     return rec.join(art, rec["artist_id"] == art["_aid"], "left").select("song_id", "title", "artist_name")
 
@@ -107,9 +109,9 @@ def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
         star.fact_rows(events, songs).where(F.col("song_id").isNotNull())
         .groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
     )
-    head = top_k(counts, k, [F.desc("plays"), F.asc("song_id")])
+    head = top_k(counts, k, [F.desc("plays"), F.asc("song_id")]).checkpoint()
     names = song_titles_and_artists(songs, head.select("song_id"))
-    out = head.join(broadcast_if_small(names), "song_id", "left")
+    out = head.join(F.broadcast(names), "song_id", "left")
     return out.select("rank", "song_id", "title", "artist_name", "plays").orderBy("rank")
 
 

@@ -30,7 +30,10 @@ def _pagerank(nodes, edges, d=0.85, iters=2000):
     return dict(zip(nodes, x))
 
 
-def test_pagerank_on_made_up_graph(spark):
+@pytest.mark.parametrize("distributed", [False, True])
+def test_pagerank_on_made_up_graph(spark, monkeypatch, distributed):
+    if distributed:
+        monkeypatch.setattr(graph, "SMALL_GRAPH_NODES", 0)
     nodes = spark.createDataFrame([(c,) for c in "abcd"], "node string")
     edges = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("a", "c", 1)],
                                   "src string, dst string, weight bigint")
