@@ -190,7 +190,18 @@ def append_daily_files(spark: SparkSession, root: str) -> DataFrame:
     return process_days(store, listen_events(spark, root), songs)
 
 
+# Each delivery day's fact ids start this far above the previous day's start: ids are
+# partition index * 2^33 + position, so a day written in up to 4096 partitions stays below it.
+DAY_ID_STRIDE = 1 << 45
+
+
 def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFrame:
+    """Apply each not yet processed delivery day of `log` to the star, in date order.
+
+    Per day: append its fact rows (ids above every earlier id), insert its unseen seconds
+    into the time dimension, upsert its users, and publish the three writes together with
+    the day's progress mark in one manifest commit.
+    """
     if not store.completed_in_run("dim_song", "catalog"):
         store.write("dim_song", star.build_dim_song(songs), "replace", ["song_id"], run_id="catalog")
         store.write("dim_artist", star.build_dim_artist(songs), "replace", ["artist_id"], run_id="catalog")
@@ -203,8 +214,13 @@ def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFra
     for day in days:
         if str(day) in done:
             continue
-        rows = dated.where(F.col("_file_date").eqNullSafe(F.lit(day))).drop("_file_date", "log_file")
-        fact = with_row_ids(star.fact_rows(rows, catalogue, broadcast=small, checked=True).sortWithinPartitions("user_id"), "songplay_id", next_id)
+        in_day = F.col("_file_date").eqNullSafe(F.lit(day))
+        if day is not None:
+            # A plain substring test on the file name reaches the Parquet reader as a pushed filter.
+            in_day = F.col("log_file").contains(f"{day}-events") & in_day
+        rows = dated.where(in_day).drop("_file_date", "log_file")
+        fact = with_row_ids(star.fact_rows(rows, catalogue, broadcast=small, checked=True)
+                            .sortWithinPartitions("user_id"), "songplay_id", next_id)
         staged = [
             store.stage("fact_songplay", fact.select(*TABLE_SCHEMAS["fact_songplay"].names), "append"),
             store.stage("dim_time", incremental.new_time_rows(store.read("dim_time"), rows), "append",
@@ -212,9 +228,8 @@ def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFra
             store.stage("dim_user", incremental.merge_users(store.read("dim_user"), rows), "replace",
                         ["user_id"], range_partition=False),
         ]
-        # The day's three writes and its progress mark become visible in one manifest commit.
         store.commit(staged + [("processed_day", "mark", None, None, None, str(day))])
-        next_id = max(next_id, max_value(store.read_latest("fact_songplay"), "songplay_id") + 1)
+        next_id += DAY_ID_STRIDE
         store.compact("dim_time", sort_keys=["start_time"])
         store.compact("fact_songplay")
     return store.counts(STAR_TABLES)

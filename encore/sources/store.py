@@ -15,7 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -74,7 +74,7 @@ class TableStore:
         rows = [(base + i, *p) for i, p in enumerate(pending)]
         df = self.spark.createDataFrame(rows, MANIFEST)
         df.coalesce(1).write.mode("append").parquet(self._manifest_path)
-        self.entries().extend(df.collect())
+        self.entries().extend(Row(**dict(zip(MANIFEST.names, r))) for r in rows)
 
     def current_locations(self, table: str) -> list[str]:
         locs: list[str] = []
