@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.checkpoints import checkpointed
+
 from encore.functions.timeparts import week_start
 from encore.operators.ranking import top_k, top_k_per_group
 
@@ -15,7 +17,7 @@ def top_artists(fact: DataFrame, dim_artist: DataFrame, k: int = 10) -> DataFram
         F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")
     )
     # The k-row head is materialized once (checkpoint) and shipped to the name lookup.
-    head = top_k(counts, k, [F.desc("plays"), F.asc("artist_id")]).checkpoint()
+    head = checkpointed(top_k(counts, k, [F.desc("plays"), F.asc("artist_id")]))
     names = dim_artist.select(F.col("artist_id").alias("_aid"), F.col("name").alias("artist_name"))
     names = names.join(F.broadcast(head.select(F.col("artist_id").alias("_aid"))), "_aid", "left_semi")
     out = head.join(F.broadcast(names), head["artist_id"] == names["_aid"], "left")

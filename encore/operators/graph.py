@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.checkpoints import checkpointed
+
 from encore.functions import ship_package_to_workers
 from encore.operators.joins import BROADCAST_MAX_ROWS
 from encore.operators.keys import previous_in_order
@@ -86,9 +88,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         return tagged.groupBy(F.lit(0).alias("_g")).applyInPandas(
             _solve_small(damping, tol * 1e-3, max_iter * 10), "node string, score double")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")).checkpoint()
+    links = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
     flagged = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
-    flagged = flagged.select("node", F.col("_has_out").isNull().alias("dangling")).checkpoint()
+    flagged = checkpointed(flagged.select("node", F.col("_has_out").isNull().alias("dangling")))
     counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), 1)).alias("d")).first()
     n = counts.n
     if n == 0:
@@ -106,7 +108,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         new = flagged.join(ship(flow), "node", "left").select(
             "node", "dangling", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score")
         )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
+        new = checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.cache()
         stats = new.join(ship(scores.select("node", F.col("score").alias("old"))), "node").agg(
             F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling"),
@@ -158,17 +160,17 @@ def coplay_components(events: DataFrame, max_iter: int = 200, checkpoint_every:
     Songs and sessions form a bipartite graph (no song pairs are built); labels propagate
     song -> session -> song as minima until nothing changes.
     """
-    edges = session_songs(events).select(
+    edges = checkpointed(session_songs(events).select(
         F.concat_ws("\u0001", F.col("userId").cast("string"), F.col("sessionId").cast("string")).alias("s"), "song"
-    ).checkpoint()
-    labels = edges.select("song").distinct().select("song", F.col("song").alias("label")).checkpoint()
+    ))
+    labels = checkpointed(edges.select("song").distinct().select("song", F.col("song").alias("label")))
     for i in range(max_iter):
         per_session = edges.join(labels, "song").groupBy("s").agg(F.min("label").alias("sl"))
         pushed = edges.join(per_session, "s").groupBy("song").agg(F.min("sl").alias("nl"))
         new = labels.join(pushed, "song", "left").select(
             "song", F.least("label", F.coalesce("nl", F.col("label"))).alias("label")
         )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
+        new = checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.cache()
         changed = new.join(labels.withColumnRenamed("label", "old"), "song").where(F.col("label") != F.col("old")).count()
         labels.unpersist()
         labels = new

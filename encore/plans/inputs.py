@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.checkpoints import shared_dir
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` stored as `<root>/<name>.parquet`."""
@@ -27,26 +28,6 @@ def song_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "song_catalog")
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by spark.checkpoint.dir.
-
-    When the session names none and runs in local mode, a fresh local folder is set (as a
-    test session would); a cluster session must name a shared folder itself.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="encore-"))
-    return sc.getCheckpointDir()
-
-
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared folder for the tables one job writes."""
     base = shared_dir(spark)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.checkpoints import checkpointed
+
 from encore.operators import star
 from encore.operators.joins import broadcast_if_small
 from encore.operators.ranking import top_k
@@ -109,7 +111,7 @@ def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
         star.fact_rows(events, songs).where(F.col("song_id").isNotNull())
         .groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
     )
-    head = top_k(counts, k, [F.desc("plays"), F.asc("song_id")]).checkpoint()
+    head = checkpointed(top_k(counts, k, [F.desc("plays"), F.asc("song_id")]))
     names = song_titles_and_artists(songs, head.select("song_id"))
     out = head.join(F.broadcast(names), "song_id", "left")
     return out.select("rank", "song_id", "title", "artist_name", "plays").orderBy("rank")
