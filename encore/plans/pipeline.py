@@ -50,14 +50,17 @@ def star_tables(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_star(store: TableStore, events: DataFrame, songs: DataFrame, mode: str,
-               run_id: str | None = None, steps: list[str] | None = None) -> None:
+               run_id: str | None = None, steps: list[str] | None = None, atomic: bool = False) -> None:
     """Write the five star tables in order (user, song, artist, time, fact).
 
     mode 'replace' rebuilds each table; 'append' adds rows and continues fact ids after the
-    current greatest. With a run_id, tables that run already completed are skipped, so a
-    stopped run resumes where it stopped. `steps` limits the run to some tables.
+    current greatest. Each table is published as soon as it is written, unless `atomic`,
+    where all five become visible together at the end (a failure then leaves every table
+    as it was). With a run_id, tables that run already completed are skipped, so a stopped
+    run resumes where it stopped. `steps` limits the run to some tables.
     """
     built = star_tables(events, songs)
+    pending = []
     for name in STAR_TABLES:
         if steps is not None and name not in steps:
             continue
@@ -66,9 +69,15 @@ def write_star(store: TableStore, events: DataFrame, songs: DataFrame, mode: str
         df = built[name]
         if name == "fact_songplay":
             base = 0 if mode == "replace" else max_value(store.read(name), "songplay_id") + 1
-            store.write(name, numbered_fact(df, base), mode, run_id=run_id)
+            entry = store.stage(name, numbered_fact(df, base), mode, run_id=run_id)
         else:
-            store.write(name, df, mode, SORT_KEYS[name], run_id=run_id)
+            entry = store.stage(name, df, mode, SORT_KEYS[name], run_id=run_id)
+        if atomic:
+            pending.append(entry)
+        else:
+            store.commit([entry])
+    if pending:
+        store.commit(pending)
 
 
 def load_staging(store: TableStore, lines: DataFrame, paths: list[str], song_files: DataFrame) -> None:
@@ -107,8 +116,11 @@ def load_and_build(spark: SparkSession, root: str, event_prefix: str = "", song_
 
 def refresh_star(store: TableStore, events: DataFrame, songs: DataFrame,
                  run_id: str | None = None, steps: list[str] | None = None) -> DataFrame:
-    """Replace the five star tables from staged inputs; resumable under one run_id."""
-    write_star(store, events, songs, "replace", run_id=run_id, steps=steps)
+    """Replace the five star tables from staged inputs; resumable under one run_id.
+
+    Without a run_id the five tables are replaced together in one commit.
+    """
+    write_star(store, events, songs, "replace", run_id=run_id, steps=steps, atomic=run_id is None)
     return store.counts(STAR_TABLES)
 
 
