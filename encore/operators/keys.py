@@ -42,6 +42,24 @@ def with_row_ids(df: DataFrame, id_col: str, base: int | Column = 0) -> DataFram
     return df.select((base_col + F.monotonically_increasing_id()).alias(id_col), *df.columns)
 
 
+def dense_ids(df: DataFrame, key: str, id_col: str) -> DataFrame:
+    """(key, id): dense 0-based ids for the distinct values of `key`, without a one-task step.
+
+    The distinct values are materialized once (checkpoint), each partition is counted, the
+    small per-partition table gets running offsets, and each row's id is its partition's
+    offset plus its position in the partition.
+    """
+    from encore.checkpoints import checkpointed
+
+    distinct = checkpointed(df.select(key).distinct())
+    tagged = distinct.select(key, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
+    sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
+    return tagged.join(F.broadcast(offsets), "_p").select(key, (F.col("_off") + local).cast("int").alias(id_col))
+
+
 def _null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[list[Column], list[str]]:
     """Key columns made null-safe for equi-joins: the value with nulls replaced, plus an is-null flag."""
     cols, names = [], []

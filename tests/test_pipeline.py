@@ -87,3 +87,11 @@ def test_merge_users_keeps_newer_state(spark):
     ], STAGING_EVENTS)
     got = {r.user_id: (r.level, r.last_ts) for r in incremental.merge_users(stored, batch).collect()}
     assert got == {1: ("free", 100), 2: ("free", 60), 3: ("free", 10)}
+
+
+def test_dense_ids_are_a_permutation(spark):
+    from encore.operators.keys import dense_ids
+
+    df = spark.range(0, 5000).selectExpr("CAST(id % 1234 AS STRING) AS k").repartition(7)
+    ids = sorted(r.i for r in dense_ids(df, "k", "i").collect())
+    assert ids == list(range(1234))
