@@ -15,7 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -158,10 +158,9 @@ class TableStore:
             df = df.sortWithinPartitions(*sort_keys)
         elif sort_keys:
             df = sorted_for_storage(df, sort_keys)
-        # The row count is observed while writing, so no second pass reads the rows back.
-        observed = Observation()
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(location)
-        return (table, mode, location, int(observed.get["rows"]), run_id, None)
+        df.write.parquet(location)
+        # Row counts are taken from the written files when first asked for (row_count).
+        return (table, mode, location, None, run_id, None)
 
     def write(
         self,
