@@ -231,8 +231,9 @@ def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFra
             # A plain substring test on the file name reaches the Parquet reader as a pushed filter.
             in_day = F.col("log_file").contains(f"{day}-events") & in_day
         rows = dated.where(in_day).drop("_file_date", "log_file")
-        fact = with_row_ids(star.fact_rows(rows, catalogue, broadcast=small, checked=True)
-                            .sortWithinPartitions("user_id"), "songplay_id", next_id)
+        day_fact = star.fact_rows(rows, catalogue, broadcast=small, checked=True)
+        # Sorted on every column before numbering, so a retried task numbers rows identically.
+        fact = with_row_ids(day_fact.sortWithinPartitions(*day_fact.columns), "songplay_id", next_id)
         staged = [
             store.stage("fact_songplay", fact.select(*TABLE_SCHEMAS["fact_songplay"].names), "append"),
             store.stage("dim_time", incremental.new_time_rows(store.read("dim_time"), rows), "append",
