@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.operators import charts, quality, star
 from encore.plans.inputs import listen_events, song_catalog, staged_events
 from encore.plans.star import BUILD_DIM_ARTIST_SQL, BUILD_DIM_TIME_SQL, BUILD_DIM_USER_SQL, FACT_ROWS_SQL
-from encore.schemas import LISTEN_EVENTS, SONG_REQUIRED, STAGING_SONGS
+from encore.schemas import LISTEN_EVENTS, SONG_REQUIRED
 
 
 def null_count_report(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from encore.checkpoints import checkpointed
 
 from encore.operators import star
-from encore.operators.joins import broadcast_if_small
 from encore.operators.ranking import top_k
 from encore.plans.inputs import song_catalog, staged_events, listen_events, work_dir
 from encore.schemas import SORT_KEYS
