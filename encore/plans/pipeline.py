@@ -7,6 +7,7 @@ checkpoint location; each job returns (table_name, row_count) or the table it ma
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,18 +50,52 @@ def star_tables(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def stage_in_parallel(store: TableStore, writes: list[tuple]) -> list:
+    """Write several tables at once (one Spark job per table, submitted from threads).
+
+    `writes` holds (table, df, mode, sort_keys, run_id, range_partition). Returns one future
+    per write, in the given order; each yields the manifest row that publishes the write.
+    """
+    pool = ThreadPoolExecutor(max_workers=max(1, len(writes)))
+    futures = [pool.submit(store.stage, *w) for w in writes]
+    pool.shutdown(wait=False)
+    return futures
+
+
+def publish_in_order(store: TableStore, futures: list, atomic: bool, extra: list | None = None) -> None:
+    """Publish finished writes in their order; stop at the first failure.
+
+    Tables before the failing one are published (or, when `atomic`, none is), tables after
+    it stay unpublished, exactly as if the writes had run one after another.
+    """
+    done = []
+    try:
+        for f in futures:
+            entry = f.result()
+            if atomic:
+                done.append(entry)
+            else:
+                store.commit([entry])
+    finally:
+        for f in futures:
+            f.cancel()
+    if atomic or extra:
+        store.commit(done + (extra or []))
+
+
 def write_star(store: TableStore, events: DataFrame, songs: DataFrame, mode: str,
                run_id: str | None = None, steps: list[str] | None = None, atomic: bool = False) -> None:
-    """Write the five star tables in order (user, song, artist, time, fact).
+    """Write the five star tables (user, song, artist, time, fact), published in that order.
 
     mode 'replace' rebuilds each table; 'append' adds rows and continues fact ids after the
-    current greatest. Each table is published as soon as it is written, unless `atomic`,
-    where all five become visible together at the end (a failure then leaves every table
-    as it was). With a run_id, tables that run already completed are skipped, so a stopped
-    run resumes where it stopped. `steps` limits the run to some tables.
+    current greatest. The five writes run concurrently; each table is published in order as
+    its write finishes, unless `atomic`, where all five become visible together at the end
+    (a failure then leaves every table as it was). With a run_id, tables that run already
+    completed are skipped, so a stopped run resumes where it stopped. `steps` limits the run
+    to some tables.
     """
     built = star_tables(events, songs)
-    pending = []
+    writes = []
     for name in STAR_TABLES:
         if steps is not None and name not in steps:
             continue
@@ -69,15 +104,10 @@ def write_star(store: TableStore, events: DataFrame, songs: DataFrame, mode: str
         df = built[name]
         if name == "fact_songplay":
             base = 0 if mode == "replace" else max_value(store.read(name), "songplay_id") + 1
-            entry = store.stage(name, numbered_fact(df, base), mode, run_id=run_id)
-        else:
-            entry = store.stage(name, df, mode, SORT_KEYS[name], run_id=run_id)
-        if atomic:
-            pending.append(entry)
+            writes.append((name, numbered_fact(df, base), mode, None, run_id, True))
         else:
-            store.commit([entry])
-    if pending:
-        store.commit(pending)
+            writes.append((name, df, mode, SORT_KEYS[name], run_id, True))
+    publish_in_order(store, stage_in_parallel(store, writes), atomic)
 
 
 def load_staging(store: TableStore, lines: DataFrame, paths: list[str], song_files: DataFrame) -> None:
@@ -234,14 +264,15 @@ def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFra
         day_fact = star.fact_rows(rows, catalogue, broadcast=small, checked=True)
         # Sorted on every column before numbering, so a retried task numbers rows identically.
         fact = with_row_ids(day_fact.sortWithinPartitions(*day_fact.columns), "songplay_id", next_id)
-        staged = [
-            store.stage("fact_songplay", fact.select(*TABLE_SCHEMAS["fact_songplay"].names), "append"),
-            store.stage("dim_time", incremental.new_time_rows(store.read("dim_time"), rows), "append",
-                        ["start_time"], range_partition=False),
-            store.stage("dim_user", incremental.merge_users(store.read("dim_user"), rows), "replace",
-                        ["user_id"], range_partition=False),
+        writes = [
+            ("fact_songplay", fact.select(*TABLE_SCHEMAS["fact_songplay"].names), "append", None, None, True),
+            ("dim_time", incremental.new_time_rows(store.read("dim_time"), rows), "append", ["start_time"], None,
+             False),
+            ("dim_user", incremental.merge_users(store.read("dim_user"), rows), "replace", ["user_id"], None, False),
         ]
-        store.commit(staged + [("processed_day", "mark", None, None, None, str(day))])
+        # The day's three writes and its progress mark become visible in one manifest commit.
+        publish_in_order(store, stage_in_parallel(store, writes), atomic=True,
+                         extra=[("processed_day", "mark", None, None, None, str(day))])
         next_id += DAY_ID_STRIDE
         store.compact("dim_time", sort_keys=["start_time"])
         store.compact("fact_songplay")
