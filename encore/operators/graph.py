@@ -186,7 +186,9 @@ def coplayed_song_pairs(events: DataFrame, min_sessions: int = 3) -> DataFrame:
 
     A title in fewer than min_sessions sessions cannot be in such a pair, so those titles are
     dropped before the session self-join (the a-priori rule); the join emits each pair once
-    per session (song_a < song_b) and is counted with partial aggregation.
+    per session (song_a < song_b) and is counted with partial aggregation. The join key is the
+    session, not the account, so a heavy account's sessions spread over tasks; an oversized
+    session is split on both sides by adaptive execution's skew-join handling.
     """
     ss = session_songs(events)
     frequent = ss.groupBy("song").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sessions).select("song")
