@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
@@ -12,6 +14,8 @@ from encore.plans.inputs import listen_events
 
 @pytest.fixture(scope="module")
 def odd(spark):
+    if not os.path.isdir(data_root("odd")):
+        pytest.skip("no odd tables beside the scale folders")
     return listen_events(spark, data_root("odd")).cache()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from encore.plans.inputs import listen_events, song_catalog, staged_events
 
 @pytest.fixture(scope="module")
 def odd(spark):
+    if not os.path.isdir(data_root("odd")):
+        pytest.skip("no odd tables beside the scale folders")
     return data_root("odd")
 
 
