@@ -65,3 +65,38 @@ def load_song_files(spark: SparkSession, root: str, prefix: str = "") -> DataFra
 def validate_song_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Every song file the strict load would reject, with its first problem."""
     return raw_json.validate_song_objects(_song_files(spark, root, prefix))
+
+
+# Reference SQL (DuckDB, tables as views named after them) ----------------------------------
+# It names each staging column's key directly, as the path mapping of the log does.
+
+
+def _validate_sql() -> str:
+    from pyspark.sql.types import DoubleType, IntegerType, LongType
+
+    from encore.schemas import STAGING_EVENTS
+
+    checks = []
+    for f in STAGING_EVENTS.fields:
+        t = f"(CASE WHEN ok THEN json_extract_string(line, '$.\"{f.name}\"') END)"
+        if isinstance(f.dataType, (IntegerType, LongType)):
+            target = "INTEGER" if isinstance(f.dataType, IntegerType) else "BIGINT"
+            d = f"TRY_CAST(trim({t}) AS DECIMAL(38,18))"
+            checks.append((f.name, f"({t} IS NOT NULL AND trim({t}) <> '' AND ({d} IS NULL OR {d} <> floor({d}) "
+                                   f"OR TRY_CAST({d} AS {target}) IS NULL))"))
+        elif isinstance(f.dataType, DoubleType):
+            checks.append((f.name, f"({t} IS NOT NULL AND trim({t}) <> '' AND TRY_CAST(trim({t}) AS DOUBLE) IS NULL)"))
+    first = "CASE " + " ".join(f"WHEN {bad} THEN '{name}'" for name, bad in checks) + " END"
+    return f"""
+WITH l AS (SELECT log_file, line_no, line FROM event_json WHERE NOT regexp_matches(line, '^\\s*$')),
+v AS (SELECT log_file, line_no, line, json_valid(line) AS valid FROM l),
+c AS (SELECT log_file, line_no, line,
+             coalesce(CASE WHEN valid THEN json_type(line) = 'OBJECT' END, false) AND ltrim(line) LIKE '{{%' AS ok
+      FROM v)
+SELECT log_file, line_no, CASE WHEN NOT ok THEN 'malformed' ELSE 'bad_value' END AS reason,
+       CASE WHEN ok THEN {first} END AS column_name
+FROM c WHERE NOT ok OR ({first}) IS NOT NULL
+"""
+
+
+VALIDATE_EVENT_LOG_SQL = _validate_sql()

@@ -7,9 +7,9 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root, duck
-from encore.plans import activity, behaviour, pipeline, reports, star
+from encore.plans import activity, behaviour, ingest, pipeline, reports, star
 
-MODULES = [star, activity, reports, behaviour, pipeline]
+MODULES = [star, activity, reports, behaviour, pipeline, ingest]
 # Jobs that loop over every delivery day are checked on small built inputs instead.
 SLOW = {"append_daily_files"}
 # Jobs that write the fact table must fail where a play lacks its account or agent (odd tables).
