@@ -100,3 +100,43 @@ FROM c WHERE NOT ok OR ({first}) IS NOT NULL
 
 
 VALIDATE_EVENT_LOG_SQL = _validate_sql()
+
+
+def _validate_songs_sql() -> str:
+    from pyspark.sql.types import DoubleType, IntegerType, LongType
+
+    from encore.schemas import SONG_REQUIRED, STAGING_SONGS
+
+    def text(name: str) -> str:
+        return f"(CASE WHEN ok THEN json_extract_string(line, '$.\"{name}\"') END)"
+
+    missing = "CASE " + " ".join(f"WHEN {text(k)} IS NULL THEN '{k}'" for k in SONG_REQUIRED) + " END"
+    bad = []
+    for f in STAGING_SONGS.fields:
+        t = text(f.name)
+        if isinstance(f.dataType, (IntegerType, LongType)):
+            target = "INTEGER" if isinstance(f.dataType, IntegerType) else "BIGINT"
+            d = f"TRY_CAST(trim({t}) AS DECIMAL(38,18))"
+            bad.append((f.name, f"({t} IS NOT NULL AND trim({t}) <> '' AND ({d} IS NULL OR {d} <> floor({d}) "
+                                f"OR TRY_CAST({d} AS {target}) IS NULL))"))
+        elif isinstance(f.dataType, DoubleType):
+            bad.append((f.name, f"({t} IS NOT NULL AND trim({t}) <> '' AND TRY_CAST(trim({t}) AS DOUBLE) IS NULL)"))
+    first_bad = "CASE " + " ".join(f"WHEN {b} THEN '{n}'" for n, b in bad) + " END"
+    return f"""
+WITH s AS (SELECT path, unnest(string_split(body, chr(10))) AS line,
+                  unnest(range(1, len(string_split(body, chr(10))) + 1)) AS idx FROM song_json),
+l AS (SELECT path, idx, line, json_valid(line) AS valid FROM s WHERE NOT regexp_matches(line, '^\\s*$')),
+c AS (SELECT path, idx, line,
+             coalesce(CASE WHEN valid THEN json_type(line) = 'OBJECT' END, false) AND ltrim(line) LIKE '{{%' AS ok
+      FROM l),
+p AS (SELECT path, idx,
+             CASE WHEN NOT ok THEN 'malformed' WHEN ({missing}) IS NOT NULL THEN 'missing_required'
+                  WHEN ({first_bad}) IS NOT NULL THEN 'bad_value' END AS reason,
+             CASE WHEN NOT ok THEN NULL WHEN ({missing}) IS NOT NULL THEN ({missing}) ELSE ({first_bad}) END AS key_name
+      FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY idx) AS rn FROM p WHERE reason IS NOT NULL)
+SELECT path, reason, key_name FROM r WHERE rn = 1
+"""
+
+
+VALIDATE_SONG_FILES_SQL = _validate_songs_sql()
