@@ -140,3 +140,32 @@ SELECT path, reason, key_name FROM r WHERE rn = 1
 
 
 VALIDATE_SONG_FILES_SQL = _validate_songs_sql()
+
+
+def _quarantine_load_sql() -> str:
+    from pyspark.sql.types import DoubleType, IntegerType, LongType
+
+    from encore.schemas import STAGING_EVENTS
+
+    cols = []
+    for f in STAGING_EVENTS.fields:
+        t = f"json_extract_string(line, '$.\"{f.name}\"')"
+        if isinstance(f.dataType, (IntegerType, LongType)):
+            target = "INTEGER" if isinstance(f.dataType, IntegerType) else "BIGINT"
+            cols.append(f"CASE WHEN trim({t}) = '' THEN NULL "
+                        f"ELSE CAST(TRY_CAST(trim({t}) AS DECIMAL(38,18)) AS {target}) END AS \"{f.name}\"")
+        elif isinstance(f.dataType, DoubleType):
+            cols.append(f"CASE WHEN trim({t}) = '' THEN NULL ELSE TRY_CAST(trim({t}) AS DOUBLE) END AS \"{f.name}\"")
+        else:
+            cols.append(f"{t} AS \"{f.name}\"")
+    rejected = VALIDATE_EVENT_LOG_SQL
+    return f"""
+WITH bad AS ({rejected}),
+ok AS (SELECT e.log_file, e.line_no, e.line FROM event_json e
+       WHERE NOT regexp_matches(e.line, '^\\s*$')
+         AND NOT EXISTS (SELECT 1 FROM bad b WHERE b.log_file = e.log_file AND b.line_no = e.line_no))
+SELECT log_file, line_no, {", ".join(cols)} FROM ok
+"""
+
+
+LOAD_EVENT_LOG_QUARANTINE_SQL = _quarantine_load_sql()
