@@ -189,3 +189,29 @@ SELECT head.rank, head.song_id, rec.title, art.name AS artist_name, head.plays
 FROM head LEFT JOIN rec ON rec.song_id = head.song_id LEFT JOIN art ON art.artist_id = rec.artist_id
 ORDER BY head.rank
 """
+
+ONE_RECORD_PER_SONG_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY title NULLS FIRST, artist_id NULLS FIRST,
+         artist_name NULLS FIRST, artist_location NULLS FIRST, artist_latitude NULLS FIRST,
+         artist_longitude NULLS FIRST, duration NULLS FIRST, year NULLS FIRST, num_songs NULLS FIRST) AS rn
+  FROM song_catalog WHERE song_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+DEDUPE_SONG_CATALOG_SQL = f"""
+SELECT song_id, title, artist_id, artist_name, artist_location, artist_latitude, artist_longitude,
+       duration, year, num_songs
+FROM ({ONE_RECORD_PER_SONG_SQL})
+"""
+
+ENRICHED_SONGPLAYS_SQL = f"""
+WITH f AS ({FACT_ROWS_SQL}), du AS ({BUILD_DIM_USER_SQL}), rec AS ({ONE_RECORD_PER_SONG_SQL}),
+da AS ({BUILD_DIM_ARTIST_SQL})
+SELECT f.start_time, f.user_id, f.level, f.song_id, f.artist_id, f.session_id, f.location, f.user_agent,
+       du.first_name, du.last_name, du.gender, du.level AS user_level, rec.title,
+       CAST(rec.year AS INTEGER) AS year, CAST(rec.duration AS DOUBLE) AS duration,
+       da.name AS artist_name, da.location AS artist_location
+FROM f LEFT JOIN du ON du.user_id = f.user_id LEFT JOIN rec ON rec.song_id = f.song_id
+LEFT JOIN da ON da.artist_id = f.artist_id
+"""
