@@ -313,3 +313,30 @@ FROM (
   FROM listen_events WHERE userId IS NOT NULL
 ) WHERE rn = 1
 """
+
+
+def _merge_song_files_sql() -> str:
+    from encore.plans.ingest import VALIDATE_SONG_FILES_SQL
+
+    def text(name: str) -> str:
+        return f"json_extract_string(line, '$.\"{name}\"')"
+
+    year = f"CASE WHEN trim({text('year')}) = '' THEN NULL ELSE CAST(TRY_CAST(trim({text('year')}) AS DECIMAL(38,18)) AS INTEGER) END"
+    duration = f"CASE WHEN trim({text('duration')}) = '' THEN NULL ELSE TRY_CAST(trim({text('duration')}) AS DOUBLE) END"
+    return f"""
+WITH bad AS ({VALIDATE_SONG_FILES_SQL}),
+s AS (SELECT path, unnest(string_split(body, chr(10))) AS line FROM song_json
+      WHERE path NOT IN (SELECT path FROM bad)),
+r AS (SELECT {text('song_id')} AS song_id, {text('title')} AS title, {text('artist_id')} AS artist_id,
+             {year} AS year, {duration} AS duration
+      FROM s WHERE NOT regexp_matches(line, '^\\s*$'))
+SELECT song_id, title, artist_id, CAST(year AS INTEGER) AS year, CAST(duration AS DOUBLE) AS duration,
+       'catalog' AS source
+FROM song_catalog WHERE song_id IS NOT NULL
+UNION ALL
+SELECT song_id, title, artist_id, year, duration, 'files' FROM r
+WHERE song_id NOT IN (SELECT song_id FROM song_catalog WHERE song_id IS NOT NULL)
+"""
+
+
+MERGE_SONG_FILES_SQL = _merge_song_files_sql()
