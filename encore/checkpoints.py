@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,19 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize `df` into the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def staged(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write `df` as a table into the shared folder and read it back.
+
+    Lineage is cut, a lost executor costs nothing, and Spark knows the real size of what it
+    reads next, so it picks broadcast joins only where they are small enough.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
