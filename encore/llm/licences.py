@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -49,17 +52,17 @@ NOTICES = {
     ],
 }
 #: Documents whose paragraphs stand for the unknown class, and paragraphs taken from them, at most.
-ORDINARY_DOCS, ORDINARY = 1000, 4000
+ORDINARY_DOCS, ORDINARY = 500, 2000
 #: Share of ordinary paragraphs that may pass the classifier, and of a notice's words and word pairs to be found.
 FALSE_ALARMS, CONFIRMED = 0.001, 0.6
 FEATURES = 1 << 12
 
 
 def grams(text: Column) -> Column:
-    """Different words and pairs of neighbouring words, in lower case."""
+    """Words and pairs of neighbouring words, in lower case."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))
+    return F.concat(words, F.filter(pairs, lambda p: p.isNotNull()))
 
 
 def likeness(found: Column, notices: list[tuple[str, list[str]]], family: Column | None = None) -> Column:
@@ -69,10 +72,25 @@ def likeness(found: Column, notices: list[tuple[str, list[str]]], family: Column
     return F.greatest(*parts)
 
 
+def telling_words(notices: list[tuple[str, list[str]]]) -> list[str]:
+    """Words of which a paragraph must hold one to be confirmed.
+
+    Without the chosen words of a notice, too few of its words and pairs are left to confirm anything.
+    """
+    chosen = set()
+    for _, known in notices:
+        words, left = sorted((g for g in known if " " not in g), key=len), known
+        while len(left) >= CONFIRMED * len(known):
+            word = words.pop()
+            chosen.add(word)
+            left = [g for g in left if word not in g.split(" ")]
+    return sorted(chosen)
+
+
 def _notice_grams(spark: SparkSession) -> list[tuple[str, list[str]]]:
     """Family and grams() of every notice text."""
     rows = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(n).alias("notice")) for f, ns in NOTICES.items() for n in ns])
-    told = spark.range(1).select(F.inline(rows)).select("family", grams(F.col("notice")).alias("grams"))
+    told = spark.range(1).select(F.inline(rows)).select("family", F.array_distinct(grams(F.col("notice"))).alias("grams"))
     return [(r["family"], r["grams"]) for r in told.collect()]
 
 
@@ -87,7 +105,9 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     lines = _lines(docs, doc_id, text)
     notices = _notice_grams(docs.sparkSession)
     model, threshold = _train(docs, doc_id, text, notices)
-    judged = model.transform(_features(lines)).withColumn("odds", vector_to_array("probability"))
+    text_of = F.lower("notice")
+    possible = reduce(or_, [text_of.contains(word) for word in telling_words(notices)])
+    judged = model.transform(_features(lines.where(possible))).withColumn("odds", vector_to_array("probability"))
     best = F.col("prediction").cast("int")
     found = judged.where(best > 0).select(
         "doc_id", "paragraph", F.get(F.array(*map(F.lit, NOTICES)), best - 1).alias("family"),
@@ -126,8 +146,8 @@ def _train(docs: DataFrame, doc_id: str, text: str, notices: list) -> tuple[Logi
         "label", F.explode(F.concat(F.array_repeat("whole", 10), short)).alias("notice"))
     blank = docs.sparkSession.range(10).select(F.lit(0.0).alias("label"), F.lit("").alias("notice"))
     rows = told.union(blank).union(ordinary.where(~held_out).select(F.lit(0.0).alias("label"), "notice"))
-    model = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.5, maxIter=60).fit(
-        staged(_features(rows).select("label", "features"), "licence_rows"))
+    model = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.5, maxIter=30).fit(
+        staged(_features(rows).select("label", "features").coalesce(1), "licence_rows"))
     unknown = model.transform(_features(ordinary.where(held_out))).select(
         (1 - F.element_at(vector_to_array("probability"), 1)).alias("p"))
     passing = unknown.approxQuantile("p", [1 - FALSE_ALARMS], 0.0)

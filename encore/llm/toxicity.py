@@ -124,10 +124,11 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.nd
     """Probability that each row is toxic, given its voters' votes.
 
     Expectation maximisation estimates how often each voter casts each vote on toxic and on clean rows.
+    A voter that abstains says nothing about the row.
     Voters that agree more than the verdicts explain share their say: each counts as one over one plus
     its correlations with the others.
     """
-    cast = np.stack([votes == v for v in (ABSTAIN, CLEAN, TOXIC)], axis=2).astype(float)
+    cast = np.stack([votes == v for v in (CLEAN, TOXIC)], axis=2).astype(float)
     belief, say = np.clip(start, 0.02, 0.98), np.ones(votes.shape[1])
     for _ in range(rounds):
         logs, rest = [], votes == TOXIC
@@ -135,7 +136,7 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.nd
         for side in (1 - belief, belief):
             rates = (np.einsum("n,nvk->vk", side, cast) + 0.5) / (side.sum() + 1.5)
             logs.append(np.log(max(side.mean(), 1e-6)) + np.einsum("nvk,vk,v->n", cast, np.log(rates), say))
-            residual += side[:, None] * (rest - rates[:, TOXIC])
+            residual += side[:, None] * (rest - rates[:, 1])
         together = residual.T @ residual
         scale = np.sqrt(np.diag(together)) + 1e-9
         say = 1 / (1 + (np.clip(together / np.outer(scale, scale), 0, 1) - np.eye(len(scale))).clip(0).sum(1))
@@ -146,7 +147,7 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.nd
     return belief
 
 
-def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.5, rounds: int = 25) -> tuple[float, np.ndarray]:
+def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, rounds: int = 25) -> tuple[float, np.ndarray]:
     """Bias and weights of a ridge logistic regression on soft labels, by Newton steps."""
     x = np.hstack([np.ones((len(x), 1), np.float32), x])
     w = np.zeros(x.shape[1])
