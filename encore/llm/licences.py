@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -54,22 +51,30 @@ NOTICES = {
 #: Documents whose paragraphs stand for the unknown class, and paragraphs taken from them, at most.
 ORDINARY_DOCS, ORDINARY = 500, 2000
 #: Share of ordinary paragraphs that may pass the classifier, and of a notice's words and word pairs to be found.
-FALSE_ALARMS, CONFIRMED = 0.001, 0.6
+FALSE_ALARMS, CONFIRMED = 0.001, 0.75
 FEATURES = 1 << 12
 
 
 def grams(text: Column) -> Column:
     """Words and pairs of neighbouring words, in lower case."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(words, F.filter(pairs, lambda p: p.isNotNull()))
+
+    def with_pairs(w: Column) -> Column:
+        pairs = F.zip_with(w, F.slice(w, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(w, F.filter(pairs, lambda p: p.isNotNull()))
+
+    return F.transform(F.array(words), with_pairs)[0]  # splits the text once
 
 
 def likeness(found: Column, notices: list[tuple[str, list[str]]], family: Column | None = None) -> Column:
     """Largest part of a notice text (of `family`, if given) whose words and pairs are among `found`."""
-    parts = [F.when(F.lit(True) if family is None else family == name,
-                    F.size(F.array_intersect(found, F.lit(known))) / F.lit(len(known))) for name, known in notices]
-    return F.greatest(*parts)
+    families, known = F.lit([name for name, _ in notices]), F.lit([part for _, part in notices])
+
+    def share(i: Column) -> Column:
+        part = F.size(F.array_intersect(found, F.get(known, i))) / F.size(F.get(known, i))
+        return part if family is None else F.when(F.get(families, i) == family, part)
+
+    return F.array_max(F.transform(F.sequence(F.lit(0), F.lit(len(notices) - 1)), share))
 
 
 def telling_words(notices: list[tuple[str, list[str]]]) -> list[str]:
@@ -105,8 +110,7 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     lines = _lines(docs, doc_id, text)
     notices = _notice_grams(docs.sparkSession)
     model, threshold = _train(docs, doc_id, text, notices)
-    text_of = F.lower("notice")
-    possible = reduce(or_, [text_of.contains(word) for word in telling_words(notices)])
+    possible = F.exists(F.lit(telling_words(notices)), lambda word: F.contains(F.col("lowered"), word))
     judged = model.transform(_features(lines.where(possible))).withColumn("odds", vector_to_array("probability"))
     best = F.col("prediction").cast("int")
     found = judged.where(best > 0).select(
@@ -118,8 +122,11 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    split = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("at", "notice"))
-    return split.where(F.trim("notice") != "").select("doc_id", (F.col("at") + 1).cast("long").alias("paragraph"), "notice")
+    """(doc_id, paragraph, notice, lowered): every line that is not blank, as it is and in lower case."""
+    both = F.arrays_zip(F.split(text, "\n").alias("notice"), F.split(F.lower(text), "\n").alias("lowered"))
+    split = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(both).alias("at", "line"))
+    return split.where(F.trim("line.notice") != "").select(
+        "doc_id", (F.col("at") + 1).cast("long").alias("paragraph"), "line.notice", "line.lowered")
 
 
 def _features(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from encore.functions import ship_package_to_workers
 #: Labelled documents that a model is fitted on at most, chosen by a hash of their ids.
 MAX_LABELLED = 16_000
 TERMS, LEXICONS = 384, 24
+#: Standard errors by which a term must be commoner in toxic texts to join a lexicon.
+LEAD = 6
 #: Ways of writing that often go with insults, in any topic.
 PATTERNS = {
     "threat": r"(?i)\b(?:kill|hurt|hunt|burn) (?:you|yourself|them|him|her)\b",
@@ -94,8 +96,10 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     # Only terms of toxic documents can join a lexicon; how many clean documents hold them is counted next.
     common = texts.mapInPandas(count, "term string, toxic long, clean long").groupBy("term").agg(
         F.sum("toxic").alias("in_toxic"), F.sum("clean").alias("in_clean")).where("in_toxic >= 3")
-    odds = F.log((F.col("in_toxic") + 0.5) / toxic) - F.log((F.col("in_clean") + 0.5) / (n - toxic))
-    ranked = common.withColumn("gain", F.col("in_toxic") * odds).where(odds > 1).orderBy(F.desc("gain"), "term")
+    # How far the share among toxic texts lies above the share among clean ones, in standard errors.
+    share, all_share = F.col("in_toxic") / toxic - F.col("in_clean") / (n - toxic), (F.col("in_toxic") + F.col("in_clean")) / n
+    lead = share / F.sqrt(all_share * (1 - all_share) * (1 / toxic + 1 / (n - toxic)) + 1e-12)
+    ranked = common.withColumn("lead", lead).where(F.col("lead") > LEAD).orderBy(F.desc("lead"), "term")
     terms = [r["term"] for r in ranked.limit(TERMS).select("term").collect()]
     place = {t: i for i, t in enumerate(terms)}
 
@@ -126,28 +130,30 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.nd
     Expectation maximisation estimates how often each voter casts each vote on toxic and on clean rows.
     A voter that abstains says nothing about the row.
     Voters that agree more than the verdicts explain share their say: each counts as one over one plus
-    its correlations with the others.
+    its correlations with the others. Only the last voter, a human who does not read the lexicons, keeps
+    a full say. The share of toxic rows stays that of `start`.
     """
     cast = np.stack([votes == v for v in (CLEAN, TOXIC)], axis=2).astype(float)
-    belief, say = np.clip(start, 0.02, 0.98), np.ones(votes.shape[1])
+    lean = cast[:, :, 1] - cast[:, :, 0]
+    belief, say, share = np.clip(start, 0.02, 0.98), np.ones(votes.shape[1]), np.clip(start.mean(), 0.001, 0.999)
     for _ in range(rounds):
-        logs, rest = [], votes == TOXIC
-        residual = np.zeros(votes.shape)
-        for side in (1 - belief, belief):
+        odds, residual = np.full(len(votes), np.log(share / (1 - share))), lean.copy()
+        for sign, side in ((-1, 1 - belief), (1, belief)):
             rates = (np.einsum("n,nvk->vk", side, cast) + 0.5) / (side.sum() + 1.5)
-            logs.append(np.log(max(side.mean(), 1e-6)) + np.einsum("nvk,vk,v->n", cast, np.log(rates), say))
-            residual += side[:, None] * (rest - rates[:, 1])
-        together = residual.T @ residual
-        scale = np.sqrt(np.diag(together)) + 1e-9
-        say = 1 / (1 + (np.clip(together / np.outer(scale, scale), 0, 1) - np.eye(len(scale))).clip(0).sum(1))
-        new = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
+            odds += sign * np.einsum("nvk,vk,v->n", cast, np.log(rates), say)
+            residual -= side[:, None] * (side @ lean / max(side.sum(), 1e-9))
+        spread = residual.std(0)
+        together = np.cov(residual.T) / np.maximum(np.outer(spread, spread), 1e-4)
+        say = 1 / (1 + np.clip(together - np.diag(np.diag(together)), 0, 1).sum(1))
+        say[-1] = 1.0
+        new = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         if np.abs(new - belief).max() < 1e-6:
             return new
         belief = new
     return belief
 
 
-def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, rounds: int = 25) -> tuple[float, np.ndarray]:
+def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, rounds: int = 60) -> tuple[float, np.ndarray]:
     """Bias and weights of a ridge logistic regression on soft labels, by Newton steps."""
     x = np.hstack([np.ones((len(x), 1), np.float32), x])
     w = np.zeros(x.shape[1])
@@ -157,7 +163,7 @@ def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, rounds: int =
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         spread = (p * (1 - p) + 1e-6).astype(np.float32)
         step = np.linalg.solve((x * spread[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
-        w += step
+        w += step / max(1.0, np.abs(step).max())  # a full step can overshoot where terms decide alone
         if np.abs(step).max() < 1e-4:
             break
     return float(w[0]), w[1:]
