@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.checkpoints import checkpointed
-
-from encore.functions import ship_package_to_workers
-from encore.operators.joins import BROADCAST_MAX_ROWS
+from encore.operators.components import connected_components
 from encore.operators.keys import previous_in_order
 from encore.operators.sequences import hour_bucket
 from encore.operators.star import PLAY_PAGE
@@ -35,58 +33,14 @@ def transitions(rows: DataFrame, keys: list[str], order: list[str], value: str,
     )
 
 
-# Graphs at most this large (checked by count) are solved in one task with numpy; larger ones
-# iterate as distributed joins.
-SMALL_GRAPH_NODES = 50_000
-SMALL_GRAPH_EDGES = 2_000_000
-
-
-def _solve_small(damping: float, tol: float, max_iter: int):
-    def solve(pdf):
-        import numpy as np
-        import pandas as pd
-
-        nodes = pdf.loc[pdf["kind"] == "n", "src"].tolist()
-        idx = {v: i for i, v in enumerate(nodes)}
-        e = pdf[pdf["kind"] == "e"]
-        src = e["src"].map(idx).to_numpy()
-        dst = e["dst"].map(idx).to_numpy()
-        w = e["weight"].to_numpy(dtype="float64")
-        n = len(nodes)
-        out = np.bincount(src, weights=w, minlength=n)
-        p = w / out[src]
-        dangling = out == 0
-        x = np.full(n, 1.0 / n)
-        for _ in range(max_iter):
-            flow = np.bincount(dst, weights=x[src] * p, minlength=n)
-            new = (1 - damping) / n + damping * (flow + x[dangling].sum() / n)
-            delta = np.abs(new - x).sum()
-            x = new
-            if delta < tol:
-                break
-        return pd.DataFrame({"node": nodes, "score": x})
-
-    return solve
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = 1e-9,
              max_iter: int = 500, checkpoint_every: int = 10) -> DataFrame:
     """Stationary random-walk scores: teleport (1 - d)/n, dangling mass spread evenly.
 
     nodes: (node); edges: (src, dst, weight). Returns (node, score), scores summing to 1.
-    A graph within SMALL_GRAPH_NODES / SMALL_GRAPH_EDGES is solved in a single task.
-    Otherwise each iteration is one distributed job, which also yields the L1 change and the
-    next dangling mass; iteration stops when the change falls below `tol`.
+    Each iteration is one distributed job, which also yields the L1 change and the next dangling
+    mass; iteration stops when the change falls below `tol`, and fails if it never does.
     """
-    node_count, edge_count = nodes.count(), edges.count()
-    if node_count <= SMALL_GRAPH_NODES and edge_count <= SMALL_GRAPH_EDGES:
-        ship_package_to_workers()
-        tagged = nodes.select(F.lit("n").alias("kind"), F.col("node").cast("string").alias("src"),
-                              F.lit(None).cast("string").alias("dst"), F.lit(0).cast("long").alias("weight"))
-        tagged = tagged.unionByName(edges.select(F.lit("e").alias("kind"), F.col("src").cast("string"),
-                                                 F.col("dst").cast("string"), F.col("weight").cast("long")))
-        return tagged.groupBy(F.lit(0).alias("_g")).applyInPandas(
-            _solve_small(damping, tol * 1e-3, max_iter * 10), "node string, score double")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
     flagged = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
@@ -97,19 +51,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         return flagged.select("node", F.lit(0.0).alias("score"))
     scores = flagged.select("node", "dangling", F.lit(1.0 / n).alias("score"))
     dangling_mass = counts.d / n
-    # Node-sized tables (scores, inflow) are shipped to every task when the node count is
-    # within the broadcast bound; otherwise each step joins by shuffling.
-    small = n <= BROADCAST_MAX_ROWS
-    ship = F.broadcast if small else (lambda df: df)
     for i in range(max_iter):
-        flow = links.join(ship(scores.select(F.col("node").alias("src"), "score")), "src").groupBy(
+        flow = links.join(scores.select(F.col("node").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         base = (1 - damping) / n + damping * dangling_mass / n
-        new = flagged.join(ship(flow), "node", "left").select(
+        new = flagged.join(flow, "node", "left").select(
             "node", "dangling", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score")
         )
         new = checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = new.join(ship(scores.select("node", F.col("score").alias("old"))), "node").agg(
+        stats = new.join(scores.select("node", F.col("score").alias("old")), "node").agg(
             F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling"),
         ).first()
@@ -117,8 +67,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         scores = new
         dangling_mass = stats.dangling or 0.0
         if stats.delta is not None and stats.delta < tol:
-            break
-    return scores.select("node", "score")
+            return scores.select("node", "score")
+    raise RuntimeError(f"scores still change by {stats.delta} after {max_iter} iterations")
 
 
 def page_flow_rank(events: DataFrame) -> DataFrame:
@@ -154,31 +104,18 @@ def session_songs(events: DataFrame) -> DataFrame:
     )
 
 
-def coplay_components(events: DataFrame, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+def coplay_components(events: DataFrame) -> DataFrame:
     """Connected clusters of titles linked by shared sessions, labelled by their least title.
 
-    Songs and sessions form a bipartite graph (no song pairs are built); labels propagate
-    song -> session -> song as minima until nothing changes.
+    Songs and sessions form one graph, so no song pairs are built. Song nodes sort before
+    session nodes, and the smallest node of a cluster is its least title.
     """
-    edges = checkpointed(session_songs(events).select(
-        F.concat_ws("\u0001", F.col("userId").cast("string"), F.col("sessionId").cast("string")).alias("s"), "song"
-    ))
-    labels = checkpointed(edges.select("song").distinct().select("song", F.col("song").alias("label")))
-    for i in range(max_iter):
-        per_session = edges.join(labels, "song").groupBy("s").agg(F.min("label").alias("sl"))
-        pushed = edges.join(per_session, "s").groupBy("song").agg(F.min("sl").alias("nl"))
-        new = labels.join(pushed, "song", "left").select(
-            "song", F.least("label", F.coalesce("nl", F.col("label"))).alias("label")
-        )
-        new = checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "song").where(F.col("label") != F.col("old")).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    out = labels.join(sizes, "label")
-    return out.select("song", F.col("label").alias("component_id"), "component_size")
+    session = F.concat_ws("\u0001", F.lit("1"), F.col("userId").cast("string"), F.col("sessionId").cast("string"))
+    edges = session_songs(events).select(session.alias("a"), F.concat(F.lit("0"), "song").alias("b"))
+    titles = connected_components(edges).where(F.col("node").startswith("0")).select(
+        F.substring("node", 2, 1 << 30).alias("song"), F.substring("component", 2, 1 << 30).alias("component_id"))
+    sizes = titles.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return titles.join(sizes, "component_id").select("song", "component_id", "component_size")
 
 
 def coplayed_song_pairs(events: DataFrame, min_sessions: int = 3) -> DataFrame:

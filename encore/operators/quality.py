@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import loose_title
-from encore.operators.joins import broadcast_if_small
 from encore.operators.star import plays
 
 
@@ -88,7 +87,7 @@ def unmatched_titles(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
     loose_catalogue = titles.select(loose_title(F.col("song")).alias("_loose")).distinct()
     loose_missing = missing.select("song", loose_title(F.col("song")).alias("_loose"))
-    near = loose_missing.join(broadcast_if_small(loose_catalogue), "_loose", "left_semi").select(
+    near = loose_missing.join(loose_catalogue, "_loose", "left_semi").select(
         "song", F.lit(True).alias("near_match")
     )
     out = missing.join(near, "song", "left")

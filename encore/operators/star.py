@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import start_time, time_parts
-from encore.operators.joins import broadcast_if_small
 from encore.operators.keys import latest_per_key, not_null_guard, one_per_key, with_row_ids
 
 PLAY_PAGE = "NextSong"
@@ -75,24 +74,28 @@ def title_matches(songs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def fact_rows(events: DataFrame, songs: DataFrame, extra: tuple[str, ...] = (),
-              broadcast: bool | None = None, checked: bool = False) -> DataFrame:
+def in_fact_order(fact: DataFrame) -> DataFrame:
+    """Fact rows by account, then time: the order in which the fact table is written.
+
+    Ranges are cut on time and session as well, so the rows of a heavy account spread over
+    tasks. Sorting on every column makes a retried task see the same rows in the same order.
+    """
+    first = ["user_id", "start_time", "session_id"]
+    return fact.repartitionByRange(*first).sortWithinPartitions(*first, *[c for c in fact.columns if c not in first])
+
+
+def fact_rows(events: DataFrame, songs: DataFrame, extra: tuple[str, ...] = (), checked: bool = False) -> DataFrame:
     """Song-play fact rows without ids: every play joined to catalogue records by exact title.
 
     A title shared by n records gives n rows; a play without a match keeps one row with null
     song_id and artist_id. With `checked`, as when the fact table is written, a play with null
     userId, userAgent or ts fails the job; reports leave it unchecked. `extra` catalogue
-    columns of the matched record ride along at the end. `broadcast` forces the choice of
-    shipping the catalogue projection to every task; by default its size is checked.
+    columns of the matched record ride along at the end.
     """
     p = plays(events).select("ts", "userId", "level", "sessionId", "location", "userAgent", "song")
     if checked:
         p = not_null_guard(p, ["ts", "userId", "userAgent"], "fact_songplay")
     catalogue = title_matches(songs, extra)
-    if broadcast is None:
-        catalogue = broadcast_if_small(catalogue)
-    elif broadcast:
-        catalogue = F.broadcast(catalogue)
     joined = p.join(catalogue, p["song"] == catalogue["_title"], "left")
     return joined.select(
         start_time("ts").alias("start_time"),
@@ -123,7 +126,6 @@ def match_by_title_and_artist(events: DataFrame, songs: DataFrame) -> DataFrame:
         .select(F.col("title").alias("_title"), F.col("artist_name").alias("_artist"), "song_id", "artist_id")
         .distinct()
     )
-    pairs = broadcast_if_small(pairs)
     p = plays(events)
     joined = p.join(
         pairs, (p["song"] == pairs["_title"]) & (p["artist"] == pairs["_artist"]), "left"
@@ -158,7 +160,6 @@ def enriched_songplays(fact: DataFrame, dim_user: DataFrame, songs: DataFrame, d
     artist = dim_artist.select(
         F.col("artist_id").alias("_aid"), F.col("name").alias("artist_name"), F.col("location").alias("artist_location")
     )
-    users, song, artist = broadcast_if_small(users), broadcast_if_small(song), broadcast_if_small(artist)
     out = (
         fact.join(users, fact["user_id"] == users["_uid"], "left")
         .join(song, fact["song_id"] == song["_sid"], "left")

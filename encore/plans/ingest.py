@@ -8,14 +8,14 @@ from encore.plans.inputs import read_table, work_dir
 from encore.sources import raw_json
 
 
-def _event_inputs(spark: SparkSession, root: str, prefix: str):
-    lines = raw_json.with_prefix(read_table(spark, root, "event_json"), "log_file", prefix)
+def _event_inputs(spark: SparkSession, root: str, prefix: str, table: str = "event_json"):
+    lines = raw_json.with_prefix(read_table(spark, root, table), "log_file", prefix)
     paths = raw_json.ordered_paths(read_table(spark, root, "jsonpaths"))
     return lines, paths
 
 
-def _song_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    return raw_json.with_prefix(read_table(spark, root, "song_json"), "path", prefix)
+def _song_files(spark: SparkSession, root: str, prefix: str, table: str = "song_json") -> DataFrame:
+    return raw_json.with_prefix(read_table(spark, root, table), "path", prefix)
 
 
 def load_event_log(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -24,7 +24,7 @@ def load_event_log(spark: SparkSession, root: str, prefix: str = "") -> DataFram
     Staging column i takes the value at JSON path i. Any malformed line or uncoercible
     value fails the job before the table is committed.
     """
-    lines, paths = _event_inputs(spark, root, prefix)
+    lines, paths = _event_inputs(spark, root, prefix, "clean_event_json")
     path = f"{work_dir(spark, 'staging_events')}/staging_events"
     raw_json.load_event_lines(lines, paths).write.parquet(path)
     return spark.read.parquet(path)
@@ -56,7 +56,7 @@ def schema_drift_report(spark: SparkSession, root: str, prefix: str = "") -> Dat
 
 def load_song_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Load song files under `prefix` into the staging songs table, all or nothing."""
-    files = _song_files(spark, root, prefix)
+    files = _song_files(spark, root, prefix, "clean_song_json")
     path = f"{work_dir(spark, 'staging_songs')}/staging_songs"
     raw_json.load_song_objects(files).write.parquet(path)
     return spark.read.parquet(path)

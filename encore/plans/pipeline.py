@@ -7,7 +7,7 @@ checkpoint location; each job returns (table_name, row_count) or the table it ma
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from encore.functions.timeparts import file_date
 from encore.operators import incremental, star
-from encore.operators.joins import broadcast_if_small
 from encore.operators.keys import with_row_ids
 from encore.plans.inputs import listen_events, read_table, song_catalog, work_dir
 from encore.schemas import ALL_TABLES, SORT_KEYS, STAR_TABLES, TABLE_SCHEMAS
@@ -25,18 +24,18 @@ from encore.sources.store import TableStore, max_value
 DIM_USER_WITH_TS = StructType(TABLE_SCHEMAS["dim_user"].fields + [StructField("last_ts", LongType(), True)])
 
 
-def new_store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, work_dir(spark, purpose), dict(TABLE_SCHEMAS))
+def new_store(spark: SparkSession, purpose: str, tables: str | None = None) -> TableStore:
+    """The lasting tables in folder `tables`, or new ones in a folder of their own."""
+    return TableStore(spark, tables or work_dir(spark, purpose), dict(TABLE_SCHEMAS))
 
 
 def numbered_fact(fact_rows: DataFrame, id_base: int) -> DataFrame:
-    """Fact rows in storage order (range-partitioned by user_id, sorted) with ids from id_base.
+    """Fact rows in storage order with ids from id_base.
 
     Ids are taken after the sort, in the writing stage, so a retried task renumbers the same
     rows identically.
     """
-    ordered = fact_rows.repartitionByRange("user_id").sortWithinPartitions(*fact_rows.columns)
-    return with_row_ids(ordered, "songplay_id", id_base).select(*TABLE_SCHEMAS["fact_songplay"].names)
+    return with_row_ids(star.in_fact_order(fact_rows), "songplay_id", id_base).select(*TABLE_SCHEMAS["fact_songplay"].names)
 
 
 def star_tables(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
@@ -79,6 +78,7 @@ def publish_in_order(store: TableStore, futures: list, atomic: bool, extra: list
     finally:
         for f in futures:
             f.cancel()
+        wait(futures)  # no write is still running when a failure is raised
     if atomic or extra:
         store.commit(done + (extra or []))
 
@@ -117,10 +117,10 @@ def load_staging(store: TableStore, lines: DataFrame, paths: list[str], song_fil
 
 
 def _raw_inputs(spark: SparkSession, root: str, event_prefix: str, song_prefix: str):
-    lines = raw_json.with_prefix(read_table(spark, root, "event_json"), "log_file", event_prefix)
+    lines = raw_json.with_prefix(read_table(spark, root, "clean_event_json"), "log_file", event_prefix)
     paths = raw_json.ordered_paths(read_table(spark, root, "jsonpaths"))
     raw_json.check_paths(paths)
-    songs = raw_json.with_prefix(read_table(spark, root, "song_json"), "path", song_prefix)
+    songs = raw_json.with_prefix(read_table(spark, root, "clean_song_json"), "path", song_prefix)
     return lines, paths, songs
 
 
@@ -144,6 +144,18 @@ def load_and_build(spark: SparkSession, root: str, event_prefix: str = "", song_
     return store.counts(ALL_TABLES)
 
 
+def reset_star_schema(store: TableStore) -> DataFrame:
+    """Leave all seven tables present and empty, with their declared columns, whatever was there.
+
+    Returns table_name, rows_before, rows_after and column_names, one row per table.
+    """
+    before = {t: store.row_count(t) for t in ALL_TABLES}
+    store.reset(ALL_TABLES)
+    rows = [(t, before[t], store.row_count(t), ",".join(store.read(t).columns)) for t in ALL_TABLES]
+    return store.spark.createDataFrame(
+        rows, "table_name string, rows_before long, rows_after long, column_names string")
+
+
 def refresh_star(store: TableStore, events: DataFrame, songs: DataFrame,
                  run_id: str | None = None, steps: list[str] | None = None) -> DataFrame:
     """Replace the five star tables from staged inputs; resumable under one run_id.
@@ -161,13 +173,13 @@ def refresh_from_staged(spark: SparkSession, root: str) -> DataFrame:
     return refresh_star(store, events, songs)
 
 
-def restart_refresh(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def restart_refresh(spark: SparkSession, root: str, run_id: str | None = None, tables: str | None = None) -> DataFrame:
     """Run (or resume) the refresh under `run_id`: tables the run completed are not rewritten.
 
-    Started again after a stop, with the same run_id and inputs, it writes only the tables
+    Started again after a stop, with the same run_id, inputs and folder `tables`, it writes only the tables
     still missing, so every table ends with exactly one complete version.
     """
-    store = new_store(spark, "restart_refresh")
+    store = new_store(spark, "restart_refresh", tables)
     events, songs = listen_events(spark, root).drop("log_file"), song_catalog(spark, root)
     return refresh_star(store, events, songs, run_id=run_id or uuid.uuid4().hex)
 
@@ -219,24 +231,19 @@ def merge_song_files(spark: SparkSession, root: str, prefix: str = "") -> DataFr
     return store.read("dim_song")
 
 
-def append_daily_files(spark: SparkSession, root: str) -> DataFrame:
+def append_daily_files(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Build the star one delivery day at a time, ending equal to a full rebuild.
 
     Song and artist dimensions come from the catalogue once. Each delivery day then appends
     its fact rows (ids continuing), inserts unseen seconds into the time dimension and
-    upserts its users. Each finished day is recorded, so a rerun on the same store skips it.
+    upserts its users. Each finished day is recorded, so a rerun on the same folder `tables` skips it.
     """
-    store = new_store(spark, "append_daily")
+    store = new_store(spark, "append_daily", tables)
     store.schemas["dim_user"] = DIM_USER_WITH_TS
     songs = song_catalog(spark, root)
     return process_days(store, listen_events(spark, root), songs)
 
 
-# Each delivery day's fact ids start this far above the previous day's start: ids are
-# partition index * 2^33 + position, so a day written in up to 4096 partitions stays below it.
-DAY_ID_STRIDE = 1 << 45
-
-
 def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFrame:
     """Apply each not yet processed delivery day of `log` to the star, in date order.
 
@@ -251,7 +258,6 @@ def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFra
     days = sorted(r[0] for r in dated.select("_file_date").distinct().collect())
     done = set(store.marks("processed_day"))
     catalogue = songs.where(F.col("title").isNotNull()).select("title", "song_id", "artist_id")
-    small = broadcast_if_small(catalogue) is not catalogue
     next_id = max_value(store.read("fact_songplay"), "songplay_id") + 1
     for day in days:
         if str(day) in done:
@@ -261,19 +267,19 @@ def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFra
             # A plain substring test on the file name reaches the Parquet reader as a pushed filter.
             in_day = F.col("log_file").contains(f"{day}-events") & in_day
         rows = dated.where(in_day).drop("_file_date", "log_file")
-        day_fact = star.fact_rows(rows, catalogue, broadcast=small, checked=True)
-        # Sorted on every column before numbering, so a retried task numbers rows identically.
-        fact = with_row_ids(day_fact.sortWithinPartitions(*day_fact.columns), "songplay_id", next_id)
+        day_fact = star.fact_rows(rows, catalogue, checked=True)
         writes = [
-            ("fact_songplay", fact.select(*TABLE_SCHEMAS["fact_songplay"].names), "append", None, None, True),
+            ("fact_songplay", numbered_fact(day_fact, next_id), "append", None, None, True),
             ("dim_time", incremental.new_time_rows(store.read("dim_time"), rows), "append", ["start_time"], None,
              False),
             ("dim_user", incremental.merge_users(store.read("dim_user"), rows), "replace", ["user_id"], None, False),
         ]
         # The day's three writes and its progress mark become visible in one manifest commit.
-        publish_in_order(store, stage_in_parallel(store, writes), atomic=True,
+        futures = stage_in_parallel(store, writes)
+        publish_in_order(store, futures, atomic=True,
                          extra=[("processed_day", "mark", None, None, None, str(day))])
-        next_id += DAY_ID_STRIDE
+        written = store.spark.read.parquet(futures[0].result()[2]).agg(F.max("songplay_id")).first()[0]
+        next_id = next_id if written is None else written + 1
         store.compact("dim_time", sort_keys=["start_time"])
         store.compact("fact_songplay")
     return store.counts(STAR_TABLES)

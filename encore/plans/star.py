@@ -24,13 +24,11 @@ def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 def write_fact(fact_rows: DataFrame, path: str, id_base: int = 0) -> None:
     """Write fact rows sorted by user_id, numbering them in the writing stage.
 
-    Rows are sorted on all columns within each range partition before the ids are taken, so
-    a retried task numbers the same rows the same way.
+    The order covers all columns, so a retried task numbers the same rows the same way.
     """
     from encore.operators.keys import with_row_ids
 
-    ordered = fact_rows.repartitionByRange("user_id").sortWithinPartitions(*fact_rows.columns)
-    numbered = with_row_ids(ordered, "songplay_id", id_base)
+    numbered = with_row_ids(star.in_fact_order(fact_rows), "songplay_id", id_base)
     numbered.write.parquet(path)
 
 
@@ -77,8 +75,8 @@ def dedupe_song_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
-    """The activity log with repeated deliveries removed, keeping the earliest file."""
-    return star.dedupe_events(listen_events(spark, root))
+    """The activity log with repeated deliveries removed, keeping the earliest file, as a new table."""
+    return _written(spark, "events", star.dedupe_events(listen_events(spark, root)))
 
 
 def enriched_songplays(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import data_root
+from table_checks import data_root
 from encore.operators import graph, sequences
 from encore.plans.inputs import listen_events
 
@@ -34,10 +34,22 @@ def _pagerank(nodes, edges, d=0.85, iters=2000):
     return dict(zip(nodes, x))
 
 
-@pytest.mark.parametrize("distributed", [False, True])
-def test_pagerank_on_made_up_graph(spark, monkeypatch, distributed):
-    if distributed:
-        monkeypatch.setattr(graph, "SMALL_GRAPH_NODES", 0)
+def test_pagerank_fails_when_it_does_not_settle(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1), ("c", "a", 1)], "src string, dst string, weight bigint")
+    with pytest.raises(RuntimeError):
+        graph.pagerank(nodes, edges, max_iter=2)
+
+
+def test_long_chain_of_titles_is_one_cluster(spark):
+    # Made-up sessions: each plays two neighbouring titles of a chain.
+    rows = [("NextSong", 1, s, f"t{s + k:03d}") for s in range(120) for k in (0, 1)]
+    events = spark.createDataFrame(rows, "page string, userId long, sessionId long, song string")
+    got = graph.coplay_components(events).collect()
+    assert {(r.component_id, r.component_size) for r in got} == {("t000", 121)} and len(got) == 121
+
+
+def test_pagerank_on_made_up_graph(spark):
     nodes = spark.createDataFrame([(c,) for c in "abcd"], "node string")
     edges = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("a", "c", 1)],
                                   "src string, dst string, weight bigint")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_checks import data_root
 from encore.operators import star
 from encore.plans import learn, pipeline
 from encore.plans import star as star_plans

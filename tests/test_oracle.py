@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from table_checks import assert_same_rows, data_root, duck
 from encore.plans import activity, behaviour, ingest, pipeline, reports, star
 
 MODULES = [star, activity, reports, behaviour, pipeline, ingest]

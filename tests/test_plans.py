@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from conftest import data_root
+from table_checks import data_root
 from encore.operators import activity, sequences, star
 from encore.plans.inputs import listen_events, song_catalog, staged_events
 
