@@ -93,19 +93,27 @@ def plays_by_level_month(events: DataFrame) -> DataFrame:
 
 def user_listening_profile(events: DataFrame) -> DataFrame:
     e = events.where(F.col("userId").isNotNull()).select(
-        "userId", "sessionId", "song", "artist", "length", _is_play().alias("_play"), start_time().alias("t")
+        "userId", "sessionId", "length", _is_play().alias("_play"), start_time().alias("t"),
+        *[F.when(_is_play(), F.col(c)).alias(c) for c in ("song", "artist")],
     )
-    play = F.col("_play")
-    return e.groupBy(F.col("userId").alias("user_id")).agg(
+    # Repeats are combined first, so the three distinct counts spread out far fewer rows.
+    parts = e.groupBy("userId", "sessionId", "song", "artist").agg(
         F.count(F.lit(1)).alias("events"),
-        _count_if(play).alias("plays"),
-        F.countDistinct(F.when(play, F.col("song"))).alias("distinct_songs"),
-        F.countDistinct(F.when(play, F.col("artist"))).alias("distinct_artists"),
-        F.coalesce(F.sum(F.when(play, F.col("length"))), F.lit(0.0)).alias("seconds"),
-        F.countDistinct("sessionId").alias("sessions"),
+        _count_if(F.col("_play")).alias("plays"),
+        F.sum(F.when(F.col("_play"), F.col("length"))).alias("seconds"),
         F.min("t").alias("first_seen"),
         F.max("t").alias("last_seen"),
     )
+    return parts.groupBy(F.col("userId").alias("user_id")).agg(
+        F.sum("events").alias("events"),
+        F.sum("plays").alias("plays"),
+        F.countDistinct("song").alias("distinct_songs"),
+        F.countDistinct("artist").alias("distinct_artists"),
+        F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("seconds"),
+        F.countDistinct("sessionId").alias("sessions"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def top_songs_per_location(events: DataFrame, k: int = 3) -> DataFrame:

@@ -79,7 +79,6 @@ def previous_in_order(
     carry: list[str],
     bucket: Column,
     prefix: str = "prev_",
-    keep_keys: bool = False,
 ) -> DataFrame:
     """For each row, the `carry` columns of the row just before it within its key.
 
@@ -87,9 +86,7 @@ def previous_in_order(
     would put a hot key into one task, rows are windowed per (key, bucket), where `bucket`
     is a coarse ordered value such as the hour of the event. The first row of a bucket takes
     its predecessor from the last row of the key's previous non-empty bucket, found on the
-    small per-bucket summary. Null keys form their own group. With `keep_keys`, the internal
-    key columns (_k*, _n*, _b) stay in the output, so a caller windowing again per
-    (key, bucket) reuses the same partitioning without another shuffle.
+    small per-bucket summary. Null keys form their own group.
     """
     kcols, knames = _null_safe_keys(df, keys)
     base = df.select("*", *kcols, bucket.alias("_b"))
@@ -109,8 +106,7 @@ def previous_in_order(
         F.when(F.col("_first"), F.col(f"_carry._c_{c}")).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
         for c in carry
     ]
-    keep = list(df.columns) + (knames + ["_b"] if keep_keys else [])
-    return joined.select(*keep, *fixed)
+    return joined.select(*df.columns, *fixed)
 
 
 def fail_when(df: DataFrame, checks: list[tuple[Column, str]]) -> DataFrame:

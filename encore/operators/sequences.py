@@ -1,8 +1,8 @@
 """Ordered per-account sequences: gap sessions, session lengths, streaks and level periods.
 
-Per-account ordering is done with `previous_in_order`, which windows rows per (account, hour)
-and stitches hour boundaries through a small per-hour summary, so one very active account
-is spread over many tasks instead of one.
+Accounts are never ordered row by row in one task: rows are either combined per stretch of time
+first, or ordered with `previous_in_order`, which windows them per (account, hour) and stitches
+hour boundaries through a small per-hour summary.
 """
 
 from __future__ import annotations
@@ -23,44 +23,31 @@ def hour_bucket(ts: Column) -> Column:
     return F.floor(ts / HOUR_MS).cast("long")
 
 
-def gap_session_starts(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Rows of non-null userId with `session_start`: the ts of the first row of its gap session.
+def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """One row per derived session: user_id, session_seq, start_ts, end_ts, events, plays.
 
-    A row opens a session when it is the account's first or its ts exceeds the previous row's
-    ts by more than gap_ms; equal ts always share a session.
+    Rows of an account less than one gap apart share a session, so all rows within one slot of
+    gap_ms do. They are combined into one row per slot before anything is ordered; an account
+    then has at most one row per slot of the log's time span, however active it is.
     """
-    rows = events.where(F.col("userId").isNotNull()).select("userId", "ts", "page")
-    prev = previous_in_order(rows, ["userId"], ["ts"], ["ts"], hour_bucket(F.col("ts")), keep_keys=True)
-    flagged = prev.select(
-        "userId", "ts", "page", "_k0", "_n0", "_b",
-        F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms), F.col("ts")).alias("_open"),
-    )
-    # Latest opening at or before each row, within its hour (same partitioning as the lag
-    # step); rows before the hour's first opening take the latest opening of earlier hours
-    # from the per-hour summary.
-    w = Window.partitionBy("_k0", "_n0", "_b").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
-    local = flagged.select("*", F.max("_open").over(w).alias("_local"))
-    per_hour = flagged.groupBy("_k0", "_n0", "_b").agg(F.max("_open").alias("_last_open"))
-    wb = Window.partitionBy("_k0", "_n0").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_hour.select("_k0", "_n0", "_b", F.max("_last_open").over(wb).alias("_carry"))
-    joined = local.join(carry, ["_k0", "_n0", "_b"], "left")
-    return joined.select("userId", "ts", "page", F.coalesce("_local", "_carry").alias("session_start"))
-
-
-def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """One row per derived session: user_id, session_seq, start_ts, end_ts, events, plays."""
-    rows = gap_session_starts(events, gap_ms)
-    sessions = rows.groupBy("userId", "session_start").agg(
+    slots = events.where(F.col("userId").isNotNull()).groupBy(
+        "userId", F.floor(F.col("ts") / gap_ms).alias("_slot")
+    ).agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("page") == PLAY_PAGE, F.lit(1))).alias("plays"),
     )
     w = Window.partitionBy("userId").orderBy("start_ts")
-    return sessions.select(
-        F.col("userId").alias("user_id"),
-        F.row_number().over(w).cast("int").alias("session_seq"),
-        "start_ts", "end_ts", "events", "plays",
+    before = F.lag("end_ts").over(w)
+    opens = slots.withColumn("_opens", (before.isNull() | (F.col("start_ts") - before > gap_ms)).cast("int"))
+    return opens.withColumn("session_seq", F.sum("_opens").over(w).cast("int")).groupBy(
+        F.col("userId").alias("user_id"), "session_seq"
+    ).agg(
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("events").alias("events"),
+        F.sum("plays").alias("plays"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import graph, sequences, sketches
+from encore.operators import graph, listening, sequences, sketches
 from encore.plans.inputs import listen_events
 
 
@@ -79,6 +79,21 @@ def approx_heavy_hitter_titles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_heavy_hitter_titles(listen_events(spark, root))
 
 
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How far each session gets from the home page to a play to a thumbs-up."""
+    return listening.session_funnel(listen_events(spark, root))
+
+
+def song_completion(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each title listeners hear before they move on."""
+    return listening.song_completion(listen_events(spark, root))
+
+
+def peak_concurrent_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """The most accounts listening in one second of each day, and the first such second."""
+    return listening.peak_concurrent_listeners(listen_events(spark, root))
+
+
 # Reference SQL (DuckDB, tables as views named after them) ----------------------------------
 
 SESSIONIZE_BY_GAP_SQL = """
@@ -131,3 +146,36 @@ SELECT a.song AS song_a, b.song AS song_b, count(*) AS sessions, count(DISTINCT
 FROM s AS a JOIN s AS b ON a.userId = b.userId AND a.sessionId = b.sessionId AND a.song < b.song
 GROUP BY 1, 2 HAVING count(*) >= 3
 """
+
+SESSION_FUNNEL_SQL = """
+WITH h AS (SELECT sessionId, userId, min(ts) FILTER (WHERE page = 'Home') AS home_ts FROM listen_events GROUP BY ALL),
+p AS (SELECT h.*, (SELECT min(ts) FROM listen_events e WHERE page = 'NextSong' AND e.sessionId = h.sessionId
+                   AND e.userId IS NOT DISTINCT FROM h.userId AND ts >= home_ts) AS play_ts FROM h),
+t AS (SELECT p.*, (SELECT min(ts) FROM listen_events e WHERE page = 'Thumbs Up' AND e.sessionId = p.sessionId
+                   AND e.userId IS NOT DISTINCT FROM p.userId AND ts >= play_ts) AS thumbs_up_ts FROM p)
+SELECT CAST(sessionId AS BIGINT) AS session_id, CAST(userId AS BIGINT) AS user_id,
+       CAST(CASE WHEN home_ts IS NULL THEN 0 WHEN play_ts IS NULL THEN 1 WHEN thumbs_up_ts IS NULL THEN 2 ELSE 3 END
+            AS INTEGER) AS steps_reached, home_ts, play_ts, thumbs_up_ts
+FROM t
+"""
+
+SONG_COMPLETION_SQL = """
+WITH p AS (SELECT userId, sessionId, ts, song, length,
+                  min(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts
+                                RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_ts
+           FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL),
+m AS (SELECT song, length, least((next_ts - ts) / 1000.0, length) AS heard FROM p
+      WHERE next_ts IS NOT NULL AND song IS NOT NULL AND length > 0 AND isfinite(length))
+SELECT song, count(*) AS plays, sum(heard) AS heard_seconds, sum(heard) / sum(length) AS heard_share
+FROM m GROUP BY song
+"""
+
+PEAK_CONCURRENT_LISTENERS_SQL = """
+WITH p AS (SELECT userId, ts // 1000 AS s, length FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL),
+heard AS (SELECT DISTINCT userId, unnest(range(s, s + CAST(ceil(length) AS BIGINT))) AS s FROM p
+          WHERE length > 0 AND isfinite(length)),
+n AS (SELECT s, count(*) AS n FROM heard GROUP BY s),
+best AS (SELECT CAST(make_timestamp(s * 1000000) AS DATE) AS d, max(n) AS peak, arg_min(s, (-n, s)) AS first_s FROM n GROUP BY d)
+SELECT d.d AS event_date, coalesce(peak, 0) AS peak_listeners, make_timestamp(first_s * 1000000) AS peak_time
+FROM (SELECT DISTINCT CAST(make_timestamp(s * 1000000) AS DATE) AS d FROM p) d LEFT JOIN best ON best.d = d.d
+"""

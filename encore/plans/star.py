@@ -104,10 +104,10 @@ def song_titles_and_artists(songs: DataFrame, song_ids: DataFrame) -> DataFrame:
 def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k songs with the most fact rows, with title and artist name."""
     events, songs = staged_events(spark, root), song_catalog(spark, root)
-    counts = (
-        star.fact_rows(events, songs).where(F.col("song_id").isNotNull())
-        .groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
-    )
+    # Plays are counted per title before they meet the catalogue, so the join reads one row per title.
+    titles = star.plays(events).groupBy("song").agg(F.count(F.lit(1)).alias("n"))
+    matched = titles.join(star.title_matches(songs), F.col("song") == F.col("_title"))
+    counts = matched.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.sum("n").alias("plays"))
     head = checkpointed(top_k(counts, k, [F.desc("plays"), F.asc("song_id")]))
     names = song_titles_and_artists(songs, head.select("song_id"))
     out = head.join(F.broadcast(names), "song_id", "left")

@@ -36,8 +36,11 @@ def test_title_join_broadcasts_the_checked_catalogue(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_gap_sessions_window_per_account_and_hour(spark):
+def test_gap_sessions_combine_rows_before_ordering_an_account(spark):
     plan = _plan(sequences.sessionize_by_gap(listen_events(spark, data_root("sf0.001"))))
-    assert "Window" in plan
-    # The first windows partition by account and hour bucket, never by account alone.
-    assert "hashpartitioning(_k0#" in plan and "_b#" in plan
+    # Rows first meet by two keys, account and slot of time, already combined; only slots are windowed per account.
+    first = plan[plan.index("(1) Scan") :]
+    shuffles = [line for line in first.splitlines() if "hashpartitioning(" in line]
+    assert shuffles[0].count("#") == 2 and "partial_min(ts#" in first[: first.index(shuffles[0])]
+    assert first.index("Window") > first.index(shuffles[0])
+    assert len(shuffles) == 2
