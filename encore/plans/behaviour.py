@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import graph, listening, sequences, sketches
+from encore.operators import graph, listening, sequences, similarity, sketches
 from encore.plans.inputs import listen_events
 
 
@@ -94,6 +94,11 @@ def peak_concurrent_listeners(spark: SparkSession, root: str) -> DataFrame:
     return listening.peak_concurrent_listeners(listen_events(spark, root))
 
 
+def artist_similarity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each artist, the k artists whose listeners overlap most with its own."""
+    return similarity.artist_similarity(listen_events(spark, root), k)
+
+
 # Reference SQL (DuckDB, tables as views named after them) ----------------------------------
 
 SESSIONIZE_BY_GAP_SQL = """
@@ -179,3 +184,15 @@ best AS (SELECT CAST(make_timestamp(s * 1000000) AS DATE) AS d, max(n) AS peak,
 SELECT d.d AS event_date, coalesce(peak, 0) AS peak_listeners, make_timestamp(first_s * 1000000) AS peak_time
 FROM (SELECT DISTINCT CAST(make_timestamp(s * 1000000) AS DATE) AS d FROM p) d LEFT JOIN best ON best.d = d.d
 """
+
+ARTIST_SIMILARITY_SQL = """
+WITH l AS (SELECT DISTINCT artist, userId FROM listen_events
+           WHERE page = 'NextSong' AND userId IS NOT NULL AND artist IS NOT NULL),
+n AS (SELECT artist, count(*) AS n FROM l GROUP BY artist),
+p AS (SELECT a.artist AS a, b.artist AS b, count(*) AS shared FROM l a JOIN l b USING (userId)
+      WHERE a.artist <> b.artist GROUP BY 1, 2),
+s AS (SELECT a, b, shared, shared / CAST(x.n + y.n - shared AS DOUBLE) AS score
+      FROM p JOIN n x ON x.artist = a JOIN n y ON y.artist = b)
+SELECT a AS artist, CAST(rank AS INTEGER) AS rank, b AS related_artist, shared AS shared_listeners, score
+FROM (SELECT *, row_number() OVER (PARTITION BY a ORDER BY score DESC, b) AS rank FROM s) WHERE rank <= 10
+"""

@@ -6,6 +6,7 @@ import datetime
 
 from encore.operators import listening
 from encore.operators.sequences import sessionize_by_gap
+from encore.operators.similarity import artist_similarity
 
 SCHEMA = "userId int, sessionId int, ts long, page string, song string, length double"
 HOUR = 3_600_000
@@ -58,3 +59,23 @@ def test_gap_sessions_join_over_slot_edges(spark):
         spark, *[(1, 1, t, "NextSong", "a", 1.0) for t in (gap - 1, gap, 2 * gap, 2 * gap, 3 * gap + 1, 6 * gap)]))
     assert sorted(map(tuple, got.collect())) == [
         (1, 1, gap - 1, 2 * gap, 4, 4), (1, 2, 3 * gap + 1, 3 * gap + 1, 1, 1), (1, 3, 6 * gap, 6 * gap, 1, 1)]
+
+
+def test_related_artists_need_a_common_listener(spark):
+    events = spark.createDataFrame(
+        [("NextSong", 1, "a"), ("NextSong", 1, "b"), ("NextSong", 2, "b"), ("NextSong", 2, "b"), ("NextSong", 3, "c"),
+         ("Home", 3, "a"), ("NextSong", None, "a"), ("NextSong", 1, None)], "page string, userId long, artist string")
+    assert sorted(map(tuple, artist_similarity(events).collect())) == [("a", 1, "b", 1, 0.5), ("b", 1, "a", 1, 0.5)]
+    assert artist_similarity(events.limit(0)).count() == 0
+
+
+def test_related_artists_of_many_accounts_equal_all_pairs(spark):
+    heard = {a: {u for u in range(40) if u < 3 or (u * 7 + a * a) % (a % 5 + 3) == 0} for a in range(30)}
+    events = spark.createDataFrame([("NextSong", u, f"{a:02}") for a, us in heard.items() for u in us],
+                                   "page string, userId long, artist string")
+    want = []
+    for a, mine in heard.items():
+        near = sorted((-len(mine & us) / len(mine | us), b) for b, us in heard.items() if b != a and mine & us)[:4]
+        want += [(f"{a:02}", i + 1, f"{b:02}", -s) for i, (s, b) in enumerate(near)]
+    got = artist_similarity(events, k=4).drop("shared_listeners").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
