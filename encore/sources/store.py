@@ -6,8 +6,8 @@ part-way therefore never shows up as table content, an overwrite never leaves a
 and a resumed job can ask which tables a run already completed. Readers take the
 locations listed after a table's last reset or replace.
 
-Old sub-folders are never deleted here: a folder may only be removed by the run that made it,
-and a replaced version can still be read by a query that started before the replace.
+Old sub-folders stay, as a query that started before a replace can still read them. Only
+`delete_replaced` deletes some: those that the same store object wrote.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 MANIFEST = StructType(
     [
         StructField("seq", LongType(), False),
         StructField("table_name", StringType(), False),
-        StructField("action", StringType(), False),  # reset | append | replace | mark
+        StructField("action", StringType(), False),  # reset | append | replace | remove | mark
         StructField("location", StringType(), True),
         StructField("row_count", LongType(), True),
         StructField("run_id", StringType(), True),
@@ -48,6 +48,8 @@ class TableStore:
         self.schemas = schemas or {}
         self._manifest_path = f"{self.root}/_manifest"
         self._entries: list | None = None
+        self._written: set[str] = set()
+        self._deleted: set[str] = set()
 
     # manifest -----------------------------------------------------------------------
     def entries(self) -> list:
@@ -72,9 +74,10 @@ class TableStore:
         """
         base = time.time_ns()
         rows = [(base + i, *p) for i, p in enumerate(pending)]
+        known = self.entries()  # read before the write, which would add the new rows to it
         df = self.spark.createDataFrame(rows, MANIFEST)
         df.coalesce(1).write.mode("append").parquet(self._manifest_path)
-        self.entries().extend(Row(**dict(zip(MANIFEST.names, r))) for r in rows)
+        known.extend(Row(**dict(zip(MANIFEST.names, r))) for r in rows)
 
     def current_locations(self, table: str) -> list[str]:
         locs: list[str] = []
@@ -87,6 +90,8 @@ class TableStore:
                 locs = [e.location]
             elif e.action == "append":
                 locs.append(e.location)
+            elif e.action == "remove":
+                locs.remove(e.location)
         return locs
 
     def marks(self, table: str, run_id: str | None = None) -> list[str]:
@@ -130,16 +135,10 @@ class TableStore:
         return self.spark.read.parquet(self.current_locations(table)[-1])
 
     def row_count(self, table: str) -> int:
-        total = 0
-        for e in self.entries():
-            if e.table_name != table or e.action == "mark":
-                continue
-            if e.action == "reset":
-                total = 0
-                continue
-            n = e.row_count if e.row_count is not None else self.spark.read.parquet(e.location).count()
-            total = n if e.action == "replace" else total + n
-        return total
+        return self.read(table).count() if self.current_locations(table) else 0
+
+    def _new_location(self, table: str) -> str:
+        return f"{self.root}/{table}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
     def stage(
         self,
@@ -153,15 +152,39 @@ class TableStore:
         """Write `df` to a new folder of `table`; return the manifest row that would publish it."""
         if mode not in ("append", "replace"):
             raise ValueError(mode)
-        location = f"{self.root}/{table}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        location = self._new_location(table)
         if sort_keys and not range_partition:
             df = df.sortWithinPartitions(*sort_keys)
         elif sort_keys:
             df = sorted_for_storage(df, sort_keys)
         df.write.parquet(location)
-        # Row counts are taken from the written files when first asked for (row_count).
+        self._written.add(location)
+        # Row counts are taken from the written files when asked for (row_count).
         return (table, mode, location, None, run_id, None)
 
+    def stage_by(self, table: str, df: DataFrame, condition: Column, sort_keys: list[str]) -> list[tuple]:
+        """Write rows that meet `condition` and the others to two new folders; return the manifest rows that append them.
+
+        Files are sorted on `sort_keys`. A folder without rows is left out.
+        """
+        location = self._new_location(table)
+        df.withColumn("_side", condition).sortWithinPartitions("_side", *sort_keys).write.partitionBy("_side").parquet(location)
+        schema = StructType([*df.schema.fields, StructField("_side", BooleanType())])
+        sides = self.spark.read.schema(schema).parquet(location).select("_side").distinct().collect()
+        folders = [f"{location}/_side={str(r[0]).lower()}" for r in sides]
+        self._written.update(folders)
+        return [(table, "append", f, None, None, None) for f in folders]
+
+    def delete_replaced(self, tables: list[str]) -> list[str]:
+        """Delete folders that the tables no longer use, if this object wrote them; return the others."""
+        current = {loc for t in tables for loc in self.current_locations(t)}
+        old = {e.location for e in self.entries() if e.table_name in tables and e.location} - current
+        for location in old & self._written:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._deleted.add(location)
+        return sorted(old - self._deleted)
+
     def write(
         self,
         table: str,

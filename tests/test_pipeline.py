@@ -52,6 +52,12 @@ def test_two_append_runs(spark, staged):
     assert len(set(ids)) == 26
 
 
+def test_first_append_of_a_new_store_counts_once(spark, staged):
+    store = pipeline.new_store(spark, "t-first")
+    store.write("staging_songs", staged[1])
+    assert store.row_count("staging_songs") == staged[1].count() == store.read("staging_songs").count()
+
+
 def test_failed_write_leaves_table_unchanged(spark, staged):
     events, songs = staged
     store = pipeline.new_store(spark, "t-fail")
