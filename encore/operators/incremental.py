@@ -19,7 +19,12 @@ def merge_users(stored: DataFrame, events: DataFrame) -> DataFrame:
     new to the dimension are inserted. Both sides meet in one aggregate over user_id, so no
     join and no window is needed, and a heavy account is combined before the shuffle.
     """
-    batch = build_dim_user(events, with_last_ts=True).withColumn("_src", F.lit(0))
+    return merge_changes(stored, build_dim_user(events, with_last_ts=True))
+
+
+def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert a user dimension with user states (of the same columns), several per account if need be."""
+    batch = changes.withColumn("_src", F.lit(0))
     current = stored.select("user_id", *USER_VALUES, "last_ts").withColumn("_src", F.lit(1))
     both = batch.unionByName(current)
     # Equal ts keeps the stored row (_src 1 sorts above the batch's 0).

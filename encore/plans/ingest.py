@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from encore.plans.inputs import read_table, work_dir
 from encore.sources import raw_json
@@ -37,15 +39,19 @@ def validate_event_log(spark: SparkSession, root: str, prefix: str = "") -> Data
 
 
 def load_event_log_quarantine(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Load accepted lines into staging and set rejected lines aside in a quarantine table."""
+    """Load accepted lines into staging and set rejected lines aside.
+
+    One write parses each line once. Accepted and rejected lines are the two partitions of the written table.
+    """
     lines, paths = _event_inputs(spark, root, prefix)
-    base = work_dir(spark, "event_load")
-    classified = raw_json.classify_event_lines(lines, paths).persist()
-    accepted, rejected = raw_json.split_classified(classified)
-    accepted.write.parquet(f"{base}/staging_events")
-    rejected.write.parquet(f"{base}/quarantine")
-    classified.unpersist()
-    return spark.read.parquet(f"{base}/staging_events")
+    path = f"{work_dir(spark, 'event_load')}/event_lines"
+    classified = raw_json.classify_event_lines(lines, paths)
+    # The text of an accepted line is in its columns already.
+    rejected = F.col("reason").isNotNull()
+    classified.withColumn("line", F.when(rejected, F.col("line"))).withColumn("rejected", rejected).write.partitionBy(
+        "rejected").parquet(path)
+    schema = StructType([*classified.schema.fields, StructField("rejected", BooleanType())])
+    return raw_json.split_classified(spark.read.schema(schema).parquet(path).where("not rejected"))[0]
 
 
 def schema_drift_report(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:

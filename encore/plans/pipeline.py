@@ -248,9 +248,11 @@ def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFra
     """Apply each not yet processed delivery day of `log` to the star, in date order.
 
     Per day: append its fact rows (ids above every earlier id), insert its unseen seconds
-    into the time dimension, upsert its users, and publish the three writes together with
-    the day's progress mark in one manifest commit.
+    into the time dimension, append the latest state of its users to `user_changes`, and publish the
+    three writes together with the day's progress mark in one manifest commit. The changes of all days
+    then reach the user dimension in one merge, so a day's work does not grow with the history.
     """
+    store.schemas["user_changes"] = DIM_USER_WITH_TS
     if not store.completed_in_run("dim_song", "catalog"):
         store.write("dim_song", star.build_dim_song(songs), "replace", ["song_id"], run_id="catalog")
         store.write("dim_artist", star.build_dim_artist(songs), "replace", ["artist_id"], run_id="catalog")
@@ -272,7 +274,7 @@ def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFra
             ("fact_songplay", numbered_fact(day_fact, next_id), "append", None, None, True),
             ("dim_time", incremental.new_time_rows(store.read("dim_time"), rows), "append", ["start_time"], None,
              False),
-            ("dim_user", incremental.merge_users(store.read("dim_user"), rows), "replace", ["user_id"], None, False),
+            ("user_changes", star.build_dim_user(rows, with_last_ts=True), "append", None, None, False),
         ]
         # The day's three writes and its progress mark become visible in one manifest commit.
         futures = stage_in_parallel(store, writes)
@@ -280,8 +282,10 @@ def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFra
                          extra=[("processed_day", "mark", None, None, None, str(day))])
         written = store.spark.read.parquet(futures[0].result()[2]).agg(F.max("songplay_id")).first()[0]
         next_id = next_id if written is None else written + 1
-        store.compact("dim_time", sort_keys=["start_time"])
-        store.compact("fact_songplay")
+        store.compact("dim_time", max_parts=32, sort_keys=["start_time"])
+    if store.current_locations("user_changes"):
+        users = incremental.merge_changes(store.read("dim_user"), store.read("user_changes"))
+        store.commit([store.stage("dim_user", users, "replace", ["user_id"]), ("user_changes", "reset", None, None, None, None)])
     return store.counts(STAR_TABLES)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from table_checks import data_root
 from encore.operators import star
+from encore.operators import learn as learn_operators
 from encore.plans import learn, pipeline
 from encore.plans import star as star_plans
 from encore.plans.inputs import listen_events, song_catalog, staged_events
@@ -66,6 +67,22 @@ def test_churn_scores_rank_held_out_accounts(spark):
     assert again == {r.user_id: r.score for r in out}
 
 
+def test_churn_is_learned_from_behaviour(spark):
+    # Made-up accounts: every second one dislikes most songs and then cancels.
+    rows = []
+    for user in range(1, 401):
+        leaves = user // 5 % 2 == 1
+        for i in range(10):
+            page = "Thumbs Down" if leaves and (i + user) % 3 else "NextSong"
+            rows.append((user, user, i * 3_600_000 + user, page, "free", "s", 0, "Logged In"))
+        if leaves:
+            rows.append((user, user, 40_000_000, "Cancellation Confirmation", "free", None, 0, "Cancelled"))
+    events = spark.createDataFrame(
+        rows, "userId long, sessionId long, ts long, page string, level string, song string, registration long, auth string")
+    auc, pos, neg = _auc([(r.label, r.score) for r in learn_operators.churn_prediction(events).collect()])
+    assert pos >= 30 and neg >= 30 and auc > 0.9
+
+
 def test_recommendations_are_ten_unplayed_songs(spark):
     root = data_root("sf0.01")
     recs = learn.song_recommendations(spark, root)
@@ -79,7 +96,7 @@ def test_recommendations_are_ten_unplayed_songs(spark):
 def test_forecast_segments_and_propensity_shapes(spark):
     root = data_root("sf0.01")
     fc = learn.daily_plays_forecast(spark, root).collect()
-    assert len(fc) == 14 and all(r.lower <= r.plays_forecast <= r.upper for r in fc)
+    assert len(fc) == 14 and all(0 <= r.lower <= r.plays_forecast <= r.upper for r in fc)
     last = listen_events(spark, root).where("page = 'NextSong'").agg(F.max("ts")).first()[0]
     assert min(r.forecast_date for r in fc).toordinal() > 0 and len({r.forecast_date for r in fc}) == 14
     seg = learn.user_segments(spark, root)
