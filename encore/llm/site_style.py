@@ -2,7 +2,7 @@
 
 All pages of a host are merged into one style tree, whose branches are the paths of element labels. A
 branch is important when its presentation or its texts differ from page to page; what repeats is menus,
-notices and adverts. Low branches are cut from every page, together with elements that say what they are.
+notices and adverts. Copies of an article under other urls count as one page. Low branches are cut from every page, together with elements that say what they are.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ THRESHOLD, PRESENTATION, LEAN = 0.3, 0.1, 16
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(script|style|textarea|title|iframe|noscript|template|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*+>)|[!?/][^>]*+>)", re.S | re.I)
+HEADING = re.compile(r"(.*)/h[1-6](?![^./])", re.S)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -95,6 +96,7 @@ class Page:
         self.styles.setdefault(path, []).append(label)
         aside = aside or tag in ASIDE or bool(given and ASIDE_WORDS.search(given)) or tag == "header" and not main
         main = main or tag in ("article", "main") or "role=main" in given
+        self.styles.setdefault(f"{path}/{label}", [])
         self.open.append(Element(tag, f"{path}/{label}", main, aside))
 
     def _end(self, tag: str, _) -> None:
@@ -106,11 +108,24 @@ class Page:
                 return
 
     def main_text(self, cut: Collection[int] = (), known: dict | None = None) -> str:
-        """Text of the article, or of the whole page if it marks none, without side matter and cut branches."""
+        """Text of the article, or of the whole page if it marks none, without side matter and cut branches.
+
+        Headings of a cut branch stay where text under them stays.
+        """
         known = {} if known is None else known
         marked = any(main and not aside for _, _, main, aside in self.blocks)
-        return " ".join(text for path, text, main, aside in self.blocks
-                        if not aside and main >= marked and not (cut and any(b in cut for b in branches(path, known))))
+        kept: list[str] = []
+        below = None  # path of the text under a heading, if that text stays
+        for path, text, main, aside in reversed(self.blocks):
+            stays = not aside and main >= marked
+            heading = HEADING.match(path) if cut and stays else None
+            if cut and stays and any(b in cut for b in branches(path, known)):
+                stays = bool(heading and below and below.startswith(heading[1] + "/"))
+            if stays:
+                kept.append(text)
+            if not heading:
+                below = path if stays else None
+        return " ".join(reversed(kept))
 
 
 def _names(attributes: str) -> str:
@@ -141,20 +156,26 @@ def low_branches(pages: DataFrame, host: str, html: str) -> DataFrame:
     def features(batches):
         known: dict[str, list[int]] = {}
         for batch in batches:
-            rows = set()
-            for number, (name, source) in enumerate(zip(batch["host"], batch["html"])):
+            rows = {}
+            for name, source in zip(batch["host"], batch["html"]):
                 page = Page(source)
-                for path, text, _, _ in page.blocks:
-                    told = digest(text)
-                    rows.update((number, name, b, True, told) for b in branches(path, known))
-                rows.update((number, name, digest(p), False, digest(" ".join(dict.fromkeys(labels))))
-                            for p, labels in page.styles.items())
-            yield pd.DataFrame(list(rows), columns=["n", "host", "branch", "content", "feature"]).groupby(
-                ["host", "branch", "content", "feature"], as_index=False).size().rename(columns={"size": "pages"})
-
-    seen = pages.select(F.col(host).alias("host"), F.col(html).alias("html")).mapInPandas(
-        features, "host string, branch long, content boolean, feature long, pages long")
-    seen = staged(seen.groupBy("host", "branch", "content", "feature").agg(F.sum("pages").alias("pages")), "features")
+                told = sorted({(b, digest(text)) for path, text, _, _ in page.blocks for b in branches(path, known)})
+                styled = sorted((digest(p), digest(" ".join(dict.fromkeys(labels)))) for p, labels in page.styles.items())
+                found = [b for b, _ in told + styled], [f for _, f in told + styled], len(told)
+                key = name, digest(page.main_text())
+                rows[key] = min(rows.get(key, found), found)
+            yield pd.DataFrame([(*key, *found) for key, found in rows.items()], columns=["host", "article", "branch", "feature", "told"])
+
+    def counted(different: DataFrame, *keys: str) -> DataFrame:
+        """In how many pages each branch shows each feature."""
+        each = different.select(*keys, "page.told", F.posexplode(F.arrays_zip("page.branch", "page.feature")).alias("at", "seen"))
+        return each.groupBy(*keys, F.col("seen.branch").alias("branch"), (F.col("at") < F.col("told")).alias("content"),
+                            F.col("seen.feature").alias("feature")).agg(F.count("*").alias("pages"))
+
+    # Pages with the same article count once, in their host and in all hosts together.
+    read = pages.select(F.col(host).alias("host"), F.col(html).alias("html")).mapInPandas(
+        features, "host string, article long, branch array<long>, feature array<long>, told int")
+    different = staged(read.groupBy("host", "article").agg(F.min(F.struct("branch", "feature", "told")).alias("page")), "features")
 
     def importance(rows: DataFrame, keys: list[str]) -> DataFrame:
         """1 where all texts differ, 0 where every page has the same; likewise for the presentation."""
@@ -167,8 +188,8 @@ def low_branches(pages: DataFrame, host: str, html: str) -> DataFrame:
         styles = F.when(F.col("styled") > 1, 1 - F.col("alike") / F.col("styled") / F.log("styled")).otherwise(0.0)
         return size.select(*keys, m.alias("m"), (PRESENTATION * F.coalesce(styles, F.lit(0.0)) + (1 - PRESENTATION) * texts).alias("worth"))
 
-    own = importance(seen, ["host", "branch"])
-    everywhere = importance(seen.groupBy("branch", "content", "feature").agg(F.sum("pages").alias("pages")), ["branch"])
+    own = importance(counted(different, "host"), ["host", "branch"])
+    everywhere = importance(counted(different.groupBy("article").agg(F.min("page").alias("page"))), ["branch"])
     both = own.join(staged(everywhere.select("branch", F.col("worth").alias("usual")), "usual"), "branch")
     worth = (F.col("worth") * F.col("m") + F.col("usual") * LEAN) / (F.col("m") + LEAN)
     return both.where(worth < THRESHOLD).groupBy("host").agg(F.sort_array(F.collect_set("branch")).alias("cut"))

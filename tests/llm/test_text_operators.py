@@ -127,6 +127,16 @@ def test_repeated_branches_are_cut(spark):
     assert got == {i: f"Story {i} tells of {i}" for i in range(60)} | {99: ""}
 
 
+def test_copies_and_shared_headings_stay(spark):
+    # Made-up sites: one shows each of its articles under 50 urls, the others mirror one article; all articles share a heading.
+    page = "<div class='x'><p>Always the same words</p></div><article><h1>{0}</h1><h2>Summary</h2><p>Story {0}</p></article><p>{1}</p>"
+    rows = [(i, "http://a.example/", page.format(i // 50, i)) for i in range(1000)]
+    rows += [(1000 + i, f"http://m{i}.example/", f"<article class=m><div><p>One story</p></div></article><p>{i}</p>") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in site_style.main_text(pages, url_rules.host_of(F.col("url"))).collect()}
+    assert got == {i: f"{i // 50} Summary Story {i // 50}" if i < 1000 else "One story" for i in range(1060)}
+
+
 def test_url_rules(spark):
     rules = [url_rules.Rule("allow", "com", "/"), url_rules.Rule("block", "bad.com", "/x"), url_rules.Rule("block", "net", "/")]
     link = "<link rel='canonical' href='{}'>"
