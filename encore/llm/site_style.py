@@ -26,7 +26,9 @@ SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Elements that never hold the main text, by name and by words in class, id or role.
+#: Elements that never hold the main text, by name and by words in class, id or role. Words alone say nothing
+#: about the elements of FRAME and those around the article, as in "has-sidebar".
+FRAME = {"html", "body", "main", "article"}
 ASIDE = {"aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object",
          "script", "select", "style", "svg", "template", "textarea", "title"}
 ASIDE_WORDS = re.compile(
@@ -50,6 +52,7 @@ class Element(NamedTuple):
     path: str
     main: bool
     aside: bool
+    named: tuple[int, ...]  # numbers of the elements around it that only their words call side matter
 
 
 class Page:
@@ -58,7 +61,10 @@ class Page:
     def __init__(self, source: str | None):
         self.blocks: list[tuple[str, str, bool, bool]] = []
         self.styles: dict[str, list[str]] = {}
-        self.open = [Element("", "", False, False)]
+        self.open = [Element("", "", False, False, ())]
+        self.named: list[tuple[int, ...]] = []  # of each block
+        self.titles: list[tuple[int, ...]] = []  # of each h1
+        self.elements = 0
         self.text: list[str] = []
         tokens = MARKUP.split(source or "")
         self.text.append(tokens[0])
@@ -67,14 +73,23 @@ class Page:
                 (self._end if ends else self._start)(tag.lower(), attributes)
             self.text.append(text)
         self._end_block()
+        self._judge_words()
+
+    def _judge_words(self) -> None:
+        """Blocks in elements with telling words are side matter, unless the article lies in these elements too."""
+        free = [(named, main and not HEADING.match(path)) for (path, _, main, aside), named in zip(self.blocks, self.named) if not aside]
+        around = set(min([n for n, article in free if article] or self.titles or [n for n, _ in free], key=len, default=()))
+        self.blocks = [(path, text, main, aside or not around.issuperset(named))
+                       for (path, text, main, aside), named in zip(self.blocks, self.named)]
 
     def _end_block(self) -> None:
         text = "".join(self.text)
         self.text.clear()
         if text and not text.isspace():
             text = " ".join(unescape(text).split())
-            _, path, main, aside = self.open[-1]
+            _, path, main, aside, named = self.open[-1]
             self.blocks.append((path, text, main, aside))
+            self.named.append(named)
 
     def _start(self, tag: str, attributes: str) -> None:
         given = _names(attributes) if "=" in attributes else ""
@@ -91,13 +106,19 @@ class Page:
             block = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag not in INLINE)
             if self.open[block].tag in SELF_ENDING[tag]:
                 del self.open[block:]
-        _, path, main, aside = self.open[-1]
+        _, path, main, aside, named = self.open[-1]
         label = tag + "".join("." + re.sub(r"\d+", "0", name) for name in given.split()[:3])
         self.styles.setdefault(path, []).append(label)
-        aside = aside or tag in ASIDE or bool(given and ASIDE_WORDS.search(given)) or tag == "header" and not main
-        main = main or tag in ("article", "main") or "role=main" in given
+        marks = tag in ("article", "main") or "role=main" in given
+        aside = aside or tag in ASIDE or tag == "header" and not main
+        if given and tag not in FRAME and not marks and ASIDE_WORDS.search(given):
+            self.elements += 1
+            named = (*named, self.elements)
+        if tag == "h1" and not aside:
+            self.titles.append(named)
+        main = main or marks
         self.styles.setdefault(f"{path}/{label}", [])
-        self.open.append(Element(tag, f"{path}/{label}", main, aside))
+        self.open.append(Element(tag, f"{path}/{label}", main, aside, named))
 
     def _end(self, tag: str, _) -> None:
         for i in range(len(self.open) - 1, 0, -1):

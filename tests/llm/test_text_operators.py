@@ -113,6 +113,11 @@ def test_packing_is_a_round_trip(spark, docs):
     ("<nav><a>menu</a></nav><article><h1>T</h1><p>x <b>y</b>z<br><p>w</article><footer>f</footer>", "T x yz w"),
     ("<article><p>x</p><section class='comments'><p>hi</p></section></article><script>'</p>'</script>", "x"),
     ("<div class='ad'>buy</div>1 < 2<!-- no -->", "1 < 2"),
+    ("<body class='single has-sidebar'><p>x</p><div class='sidebar'>y</div></body>", "x"),
+    ("<div class='no-sidebar'><h1>T</h1><p>x</p><div class='related'>y</div></div><p>z</p>", "T x z"),
+    ("<article class='post comments-open'><p>x</p><div id='comments'><article>y</article></div></article>", "x"),
+    ("<main><h1>T</h1><div class='has-sidebar'><article>x</article></div></main>", "T x"),
+    ("<div class='has-sidebar'><article>x</article><div class='comments'><article>y</article></div></div>", "x"),
 ])
 def test_page_text(html, text):
     assert site_style.Page(html).main_text() == text
