@@ -71,7 +71,8 @@ def nearest(table: DataFrame, queries: str, k: int = 10, vec_id: str = "vec_id",
     `queries` is a condition on vec_id. All vectors are sorted along `curves` Hilbert curves of random
     projections, each range-partitioned into stretches. A query reads the stretches around its own place
     on each curve, a share `window` of all rows, and exact Euclidean distances of what it meets there
-    are merged and ranked, ties to the smaller id. Every row is indexed, on every curve. Null, empty
+    are merged and ranked, ties to the smaller id. Of equal vectors only the k + 1 smallest ids can be
+    among the results, so the others are not indexed; every other row is, on every curve. Null, empty
     and zero vectors and vectors with null or non-finite components take no part; vectors of another
     length are not compared. Of repeated ids the smallest vector stays.
     """
@@ -87,13 +88,16 @@ def nearest(table: DataFrame, queries: str, k: int = 10, vec_id: str = "vec_id",
             for _, same in batch.groupby("width"):
                 same = same.reset_index(drop=True)
                 same["keys"] = list(curve_keys(np.stack(same["v"].to_numpy()), curves, seed))
-                yield same[["vec_id", "width", "v", "keys"]]
+                yield same[["vec_id", "width", "v", "place", "keys"]]
 
-    keyed = staged(rows.mapInPandas(placed, "vec_id long, width int, v array<double>, keys array<long>"), "keyed")
+    rows = staged(rows, "vectors")
+    alike = Window.partitionBy("v").orderBy("vec_id")
+    useful = rows.withColumn("place", F.row_number().over(alike)).where(f"place <= {k + 1}")
+    keyed = staged(useful.mapInPandas(placed, "vec_id long, width int, v array<double>, place int, keys array<long>"), "keyed")
     total = keyed.count()
-    asked_total = keyed.where(queries).count()
+    asked_total = rows.where(queries).count()
     per_curve = max(round(4 / window), -(-total // STRETCH_ROWS))
-    spread = keyed.select("vec_id", "width", "v", F.posexplode("keys").alias("curve", "key"))
+    spread = keyed.select("vec_id", "width", "v", "place", F.posexplode("keys").alias("curve", "key"))
     stretches = staged(spread.repartitionByRange(curves * per_curve, "width", "curve", "key", F.xxhash64("vec_id"))
                        .withColumn("stretch", F.spark_partition_id()), "curves")
 
@@ -102,7 +106,11 @@ def nearest(table: DataFrame, queries: str, k: int = 10, vec_id: str = "vec_id",
     blocks = max(1, -(-asked_total // BLOCK_QUERIES))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
     around = F.explode(F.sequence(F.col("stretch") - side, F.col("stretch") + side)).alias("stretch")
-    asked = stretches.where(queries).select("width", "curve", around, block, "vec_id", "v")
+    # Queries that are not indexed start where the first of their equals lies.
+    others = rows.where(queries).join(keyed.select("vec_id"), "vec_id", "left_anti").select("vec_id", "v")
+    starts = stretches.where("place = 1").select("width", "curve", "stretch", "v")
+    asked = staged(stretches.where(queries).select("width", "curve", "stretch", "vec_id", "v").unionByName(
+        others.join(starts, "v")), "asked").select("width", "curve", around, block, "vec_id", "v")
     read = stretches.select("width", "curve", "stretch", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
                             "vec_id", "v")
     keys = ["width", "curve", "stretch", "block"]

@@ -53,3 +53,12 @@ def test_nearest_recall(table):
         recall.append(len(set(want) & set(own.vec_id)) / 10)
     assert np.mean(recall) >= 0.9
     assert nearest(table.limit(0), "vec_id % 100 = 0").count() == 0
+
+
+def test_nearest_keeps_smallest_ids_of_equal_vectors(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, [0.5] * 16 if i % 3 == 0 else rng.normal(size=16).tolist()) for i in range(3000)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 150 = 0").toPandas()
+    assert found.query_id.nunique() == 20
+    for i, own in found.sort_values("rank").groupby("query_id"):
+        assert own.vec_id.tolist() == [j for j in range(0, 36, 3) if j != i][:10] and not own.score.any()
