@@ -10,36 +10,46 @@ from pyspark.sql import functions as F
 
 from encore.checkpoints import staged
 
-#: Public notices by licence family, as projects and pages usually word them.
+#: Titles and public notices by licence family, as projects and pages usually word them.
 NOTICES = {
     "mit": [
+        "MIT License",
+        "The MIT License (MIT)",
         "Released under the MIT License.",
         "Licensed under the MIT license. See the LICENSE file in the project root for details.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
     "apache-2.0": [
+        "Apache License Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "gpl": [
+        "GNU General Public License Version 3, 29 June 2007",
+        "GNU General Public License Version 2, June 1991",
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Licensed under the GPL, version 2 or later.",
     ],
     "bsd": [
+        "BSD 3-Clause License",
+        "BSD 2-Clause License",
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
     "mpl-2.0": [
+        "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
     "cc-by": [
+        "Creative Commons Attribution 4.0 International",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
         "Content is available under CC BY-SA 4.0.",
     ],
     "cc-by-nc": [
+        "Creative Commons Attribution-NonCommercial 4.0 International",
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
@@ -53,6 +63,8 @@ ORDINARY_DOCS, ORDINARY = 500, 2000
 #: Share of ordinary paragraphs that may pass the classifier, and of a notice's words and word pairs to be found.
 FALSE_ALARMS, CONFIRMED = 0.001, 0.75
 FEATURES = 1 << 12
+#: Lines and characters that a notice may go on for after its first line: more than any notice has words and letters.
+NEXT_LINES, NEXT_CHARS = 30, 300
 
 
 def grams(text: Column) -> Column:
@@ -66,15 +78,17 @@ def grams(text: Column) -> Column:
     return F.transform(F.array(words), with_pairs)[0]  # splits the text once
 
 
-def likeness(found: Column, notices: list[tuple[str, list[str]]], family: Column | None = None) -> Column:
-    """Largest part of a notice text (of `family`, if given) whose words and pairs are among `found`."""
-    families, known = F.lit([name for name, _ in notices]), F.lit([part for _, part in notices])
+def shares(found: Column, notices: list[tuple[str, list[str]]]) -> Column:
+    """For each notice text, the part of its words and pairs that is among `found`."""
+    return F.transform(F.lit([part for _, part in notices]), lambda known: F.size(F.array_intersect(found, known)) / F.size(known))
 
-    def share(i: Column) -> Column:
-        part = F.size(F.array_intersect(found, F.get(known, i))) / F.size(F.get(known, i))
-        return part if family is None else F.when(F.get(families, i) == family, part)
 
-    return F.array_max(F.transform(F.sequence(F.lit(0), F.lit(len(notices) - 1)), share))
+def likeness(found: Column, notices: list[tuple[str, list[str]]], family: Column | None = None) -> Column:
+    """Largest part of a notice text (of `family`, if given) whose words and pairs are among `found`."""
+    parts = shares(found, notices)
+    if family is not None:
+        parts = F.zip_with(parts, F.lit([name for name, _ in notices]), lambda part, name: F.when(name == family, part))
+    return F.array_max(parts)
 
 
 def telling_words(notices: list[tuple[str, list[str]]]) -> list[str]:
@@ -102,16 +116,15 @@ def _notice_grams(spark: SparkSession) -> list[tuple[str, list[str]]]:
 def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, paragraph, family, probability, likeness, notice) of each licence notice in whole texts.
 
-    Paragraphs are lines, numbered from 1. A logistic regression over words and word pairs names the likeliest
+    Paragraphs are lines, numbered from 1. A notice that is wrapped over several lines counts as one, at the last line
+    from which it is still whole enough to be confirmed. A logistic regression over words and word pairs names the likeliest
     family; its threshold is set so that hardly any ordinary paragraph passes, and a notice text of that family
     must confirm the finding: `likeness` is the part of it that the paragraph holds. Null and empty texts have
     no rows, documents without an id keep a null id, and repeated rows are scanned each time.
     """
-    lines = _lines(docs, doc_id, text)
     notices = _notice_grams(docs.sparkSession)
     model, threshold = _train(docs, doc_id, text, notices)
-    possible = F.exists(F.lit(telling_words(notices)), lambda word: F.contains(F.col("lowered"), word))
-    judged = model.transform(_features(lines.where(possible))).withColumn("odds", vector_to_array("probability"))
+    judged = model.transform(_features(staged(_candidates(docs, doc_id, text, notices), "licence_lines"))).withColumn("odds", vector_to_array("probability"))
     best = F.col("prediction").cast("int")
     found = judged.where(best > 0).select(
         "doc_id", "paragraph", F.get(F.array(*map(F.lit, NOTICES)), best - 1).alias("family"),
@@ -121,12 +134,42 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
         "doc_id", "paragraph", "family", "probability", "likeness", "notice")
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, paragraph, notice, lowered): every line that is not blank, as it is and in lower case."""
-    both = F.arrays_zip(F.split(text, "\n").alias("notice"), F.split(F.lower(text), "\n").alias("lowered"))
-    split = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(both).alias("at", "line"))
-    return split.where(F.trim("line.notice") != "").select(
-        "doc_id", (F.col("at") + 1).cast("long").alias("paragraph"), "line.notice", "line.lowered")
+def _candidates(docs: DataFrame, doc_id: str, text: str, notices: list) -> DataFrame:
+    """(doc_id, paragraph, notice): lines that hold a notice text, alone or with the next ones of their paragraph."""
+    words = F.lit(telling_words(notices))
+    telling = lambda told: F.exists(words, lambda word: F.contains(told, word))
+    split = docs.select(F.col(doc_id).alias("doc_id"), F.split(text, "\n").alias("lines"), F.transform(
+        F.split(F.lower(text), "\n"), telling).alias("telling")).where(F.exists("telling", lambda t: t))
+
+    def following(i: Column) -> Column:
+        after = F.transform(F.slice("lines", i + 2, NEXT_LINES), lambda line: F.left(line, F.lit(NEXT_CHARS)))
+        blank = F.array_position(F.transform(after, lambda line: F.trim(line) == ""), True)
+        return F.when(blank > 0, F.slice(after, 1, (blank - 1).cast("int"))).otherwise(after)
+
+    near = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.exists(
+        F.slice("telling", i + 1, NEXT_LINES + 1), lambda t: t) & (F.trim(F.get("lines", i)) != ""))
+    rows = split.select("doc_id", F.explode(F.transform(near, lambda i: F.struct(
+        (i + 1).cast("long").alias("paragraph"), F.get("lines", i).alias("line"), following(i).alias("next")))).alias("at"))
+    rows = rows.select("doc_id", "at.*").withColumn("rest", F.left(F.array_join("next", "\n"), F.lit(NEXT_CHARS)))
+    rows = rows.withColumn("whole", F.concat_ws("\n", "line", "rest")).where(telling(F.lower("whole")))
+    rows = rows.withColumn("parts", shares(grams(F.col("whole")), notices)).where(F.array_max("parts") >= CONFIRMED)
+
+    # Only few lines are left here. Of a wrapped notice, the shortest piece that confirms it is classified.
+    begun = F.zip_with("parts", shares(grams(F.col("rest")), notices), lambda whole, later: (whole >= CONFIRMED) & (later < CONFIRMED))
+    rows = rows.withColumn("alone", likeness(grams(F.col("line")), notices) >= CONFIRMED).withColumn("begun", begun)
+    pieces = F.transform(F.sequence(F.lit(1), F.greatest(F.size("next"), F.lit(1))), lambda n: F.concat_ws("\n", "line", F.slice("next", 1, n)))
+
+    def confirmed(piece: Column) -> Column:
+        found = F.zip_with(shares(grams(piece), notices), "begun", lambda part, own: own & (part >= CONFIRMED))
+        return F.exists(found, lambda f: f)
+
+    return rows.where(F.col("alone") | F.exists("begun", lambda b: b)).select("doc_id", "paragraph", F.when(
+        F.col("alone"), F.col("line")).otherwise(F.get(F.filter(pieces, confirmed), F.lit(0))).alias("notice"))
+
+
+def _lines(docs: DataFrame, text: str) -> DataFrame:
+    """(notice): every line that is not blank."""
+    return docs.select(F.explode(F.split(text, "\n")).alias("notice")).where(F.trim("notice") != "")
 
 
 def _features(lines: DataFrame) -> DataFrame:
@@ -138,7 +181,7 @@ def _train(docs: DataFrame, doc_id: str, text: str, notices: list) -> tuple[Logi
     """The classifier (class 0: unknown) and the probability that a family needs."""
     ids = docs.select(F.col(doc_id).alias("__id")).where("__id is not null").distinct()
     some = staged(ids.orderBy(F.xxhash64("__id"), "__id").limit(ORDINARY_DOCS), "ordinary_ids")
-    lines = _lines(docs.join(some, F.col(doc_id) == F.col("__id"), "left_semi"), doc_id, text)
+    lines = _lines(docs.join(some, F.col(doc_id) == F.col("__id"), "left_semi"), text)
     ordinary = lines.select("notice").distinct().withColumn("grams", grams(F.col("notice"))).where(likeness(F.col("grams"), notices) < CONFIRMED / 2)
     ordinary = staged(ordinary.select("notice").orderBy(F.xxhash64("notice"), "notice").limit(ORDINARY), "ordinary")
     held_out = F.pmod(F.xxhash64(F.lit(1), "notice"), F.lit(2)) == 0

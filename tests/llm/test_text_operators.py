@@ -161,6 +161,19 @@ def test_licences_are_found(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in got} == {(1, 2, "mit"), (2, 1, "all-rights-reserved")}
 
 
+def test_wrapped_licences_are_found(spark):
+    texts = {
+        1: "MIT License\n\nCopyright (c) 2024 A. Body\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction",
+        2: "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation",
+        3: "BSD 3-Clause License\n\nRedistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:"}
+    rows = [*texts.items(), *[(10 + i, f"ordinary words about topic {i}\nand under another line {i}") for i in range(60)]]
+    got = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(1, 1, "mit"), (1, 5, "mit"), (2, 1, "gpl"), (3, 1, "bsd"), (3, 3, "bsd")]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts: every fifth one holds invented insults.
     words = ["snarg", "blorfing", "blorfed", "vutz"]
