@@ -87,13 +87,13 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
             seen = [Counter(), Counter()]
             for t, toxic in zip(batch["text"], batch["toxic"]):
                 seen[toxic].update(terms_of(t))
-            yield pd.DataFrame([(t, n, seen[0][t]) for t, n in seen[1].items()], columns=["term", "toxic", "clean"])
+            yield pd.DataFrame([(t, seen[1][t], seen[0][t]) for t in seen[0] | seen[1]], columns=["term", "toxic", "clean"])
 
     totals = texts.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     n, toxic = totals["n"], totals["toxic"] or 0
     if not toxic or toxic == n:
         return ToxicityModel(bias=6.0 if toxic else -6.0)
-    # Only terms of toxic documents can join a lexicon; how many clean documents hold them is counted next.
+    # Clean documents count in every batch, also where no toxic one holds the term. Only terms of toxic documents can join a lexicon.
     common = texts.mapInPandas(count, "term string, toxic long, clean long").groupBy("term").agg(
         F.sum("toxic").alias("in_toxic"), F.sum("clean").alias("in_clean")).where("in_toxic >= 3")
     # How far the share among toxic texts lies above the share among clean ones, in standard errors.

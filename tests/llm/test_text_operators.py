@@ -183,3 +183,17 @@ def test_toxicity_on_held_out_texts(spark):
     got = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
     assert all((got[i] >= 0.5) == (i % 5 == 0) for i in range(600, 800)) and got[900] == got[901] < 0.5
     assert toxicity.fit(docs, labels.limit(0)).scores([None])[0] < 0.5
+
+
+def test_toxicity_counts_clean_texts_of_all_batches(spark):
+    # Made-up texts: every fifth one holds an invented insult, and every third one a harmless word.
+    text = lambda i: f"text {i}" + " harmless" * (i % 3 == 0) + " snarg" * (i % 5 == 0)
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1500)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(1500)], "doc_id long, toxic int")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "2")
+        assert set(toxicity.fit(docs, labels).weights) == {"snarg", "snar*"}
+    finally:
+        spark.conf.set(size, usual)
