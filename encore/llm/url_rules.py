@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.checkpoints import staged
+from encore.functions import ship_package_to_workers
 from encore.operators.components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -33,18 +38,28 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def resolve(page: str, target: str) -> str | None:
+    """The url that a page's link leads to; null where there is none with ://."""
+    target = unescape(target)
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", target):
+        return target if "://" in target else None
+    try:
+        found = urljoin(page, target)
+    except ValueError:  # a host that is no valid address
+        return None
+    return found if re.match(r"[^/?#]*://", found) else None
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(url, other): canonical links and instant redirects that whole pages declare.
 
-    Relative targets are resolved against the page's scheme and host.
+    Character references in targets are decoded, and relative targets are resolved against the page's url.
     """
-    page, base = F.col(url), F.regexp_extract(url, r"^[^:]*://[^/?#]*", 0)
+    ship_package_to_workers()
+    follow = F.pandas_udf(lambda page, to: pd.Series(map(resolve, page, to), dtype="object"), "string")
     named = F.explode(F.array(*[F.regexp_extract(html, pattern, 1) for pattern in (LINK, REFRESH)]))
-    found = pages.where(page.isNotNull()).select(page.alias("url"), base.alias("base"), named.alias("to"))
-    target = F.when(F.col("to").contains("://"), F.col("to")).when(
-        F.col("to").startswith("//"), F.concat(F.regexp_extract("base", r"^[^:]*:", 0), "to")).when(
-        F.col("to").startswith("/"), F.concat("base", "to"))
-    return found.where("to != ''").select("url", target.alias("other")).where("other is not null and other != url")
+    found = pages.where(F.col(url).isNotNull()).select(F.col(url).alias("url"), named.alias("to")).where("to != ''")
+    return found.select("url", follow("url", "to").alias("other")).where("other is not null and other != url")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], aliases: DataFrame, url: str = "url") -> DataFrame:

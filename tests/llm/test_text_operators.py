@@ -154,6 +154,17 @@ def test_url_rules(spark):
                    6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow")}
 
 
+def test_links_are_resolved(spark):
+    page = "http://o.org/a/b/page?x=1"
+    targets = {"index.html": "http://o.org/a/b/index.html", "?id=3&amp;n=4": "http://o.org/a/b/page?id=3&n=4", "../c": "http://o.org/a/c",
+               "/d?to=http://z.net/": "http://o.org/d?to=http://z.net/", "//z.net/e": "http://z.net/e",
+               "http://z.net/?a=1&amp;b=2": "http://z.net/?a=1&b=2", "mailto:me": None, "http://[z/": "http://[z/", "//[z/": None}
+    forms = ["<link rel=canonical href='{}'>", "<meta http-equiv='refresh' content='0; url={}'>"]
+    pages = spark.createDataFrame([(page, form.format(t)) for t in targets for form in forms], "url string, html string")
+    got = [r.other for r in url_rules.page_links(pages).collect()]
+    assert sorted(got) == sorted(2 * [t for t in targets.values() if t])
+
+
 def test_licences_are_found(spark):
     rows = [(1, "Intro.\nReleased under the MIT License."), (2, "All rights reserved"), (3, None), (4, "We hold no rights here"),
             *[(10 + i, f"ordinary words about topic {i}\nand under another line {i}") for i in range(60)]]
