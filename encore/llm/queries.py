@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.checkpoints import staged
+from encore.checkpoints import shared_dir, staged
+from encore.llm.filter_audit import audit_filters, text_failures
+from encore.llm.hard_negatives import hard_negatives, labelled_vectors
 from encore.llm.hilbert import nearest
 from encore.llm.licences import scan_licences
 from encore.llm.line_runs import drop_repeated_lines
@@ -15,6 +18,7 @@ from encore.llm.mixing import mix_sources, word_count
 from encore.llm.packing import pack
 from encore.llm.simhash import near_duplicates
 from encore.llm.site_style import main_text
+from encore.llm.token_files import read_tokens, write_tokens
 from encore.llm.toxicity import fit, score
 from encore.llm.url_rules import Rule, host_of, judge_urls, page_links
 from encore.llm.vector_file import integer_vectors, top_k
@@ -98,3 +102,26 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return mix_sources(staged(docs, "sizes")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Place and checksum of every document's token ids, read back from a compact token file."""
+    path = f"{shared_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
+    write_tokens(read_table(spark, root, "documents"), path, vocabulary())
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order they could run in."""
+    labels = read_table(spark, root, "labels").select("doc_id", F.expr("quality = 1").alias("good"), F.expr("toxic = 1").alias("toxic"))
+    failures = text_failures(F.coalesce(F.col("text"), F.lit("")))
+    return audit_filters(read_table(spark, root, "documents"), failures, labels, "lang")
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector.
+
+    The label of every seventh vector moves on by one, so that some anchors have positives that are far from them.
+    """
+    label = F.expr("CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END")
+    return hard_negatives(labelled_vectors(read_table(spark, root, "embeddings"), label), "vec_id % 50 = 0")
