@@ -24,19 +24,6 @@ STRIDE, BLOCK_IDS, LONGEST = 256, 1 << 16, 18
 BLOCKS = "start long, doc_ids array<long>, lengths array<int>, checkpoints array<int>, bits binary"
 
 
-class Tokens(ByteBpe):
-    """Ids as the tokenizers library gives them; each different word is encoded once and looked up later."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        super().__init__(path)
-        self.library = Tokenizer.from_file(path)
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
     """Bits of each symbol's code: the shortest total for the given counts with no code over `longest` bits.
 
@@ -111,9 +98,9 @@ def _tokenized(docs: DataFrame, vocabulary: str, end_id: int, doc_id: str, text:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = Tokens(vocabulary)
+        bpe = ByteBpe(vocabulary)
         for batch in batches:
-            batch["ids"] = [tokens.ids(t or "") + end for t in batch.pop("text")]
+            batch["ids"] = [bpe.ids(t or "") + end for t in batch.pop("text")]
             yield batch
 
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
