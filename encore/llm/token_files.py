@@ -20,7 +20,7 @@ from encore.functions import ship_package_to_workers
 from encore.llm.packing import ByteBpe
 
 #: Ids between checkpoints, ids from which a block is closed, and bits of the longest code of an ordinary vocabulary.
-STRIDE, BLOCK_IDS, LONGEST = 256, 1 << 16, 18
+STRIDE, BLOCK_IDS, LONGEST = 256, 1 << 18, 18
 BLOCKS = "start long, doc_ids array<long>, lengths array<int>, checkpoints array<int>, bits binary"
 
 
@@ -70,13 +70,11 @@ class Code:
         bits = self.bits[which]
         ends = np.cumsum(bits)
         begins = ends - bits
-        # Codes do not overlap, so their bytes add up. 25 bits and an offset in a byte fit into 32 bits.
-        window = self.codes[which] << (32 - bits - (begins & 7))
-        size = (int(ends[-1]) + 7) // 8 if len(ends) else 0
-        out = np.zeros(size + 4)
-        for i in range(4):
-            out += np.bincount((begins >> 3) + i, weights=window >> (24 - 8 * i) & 255, minlength=size + 4)
-        return out[:size].astype(np.uint8).tobytes(), begins[::STRIDE]
+        # A code lies in at most two words of 32 bits. Codes do not overlap, so what they put into a word adds up.
+        window = self.codes[which].astype(np.uint64) << (64 - bits - (begins & 31)).astype(np.uint64)
+        word, size = begins >> 5, int(ends[-1] + 7) // 8
+        out = np.bincount(word, window >> np.uint64(32), size // 4 + 2) + np.bincount(word + 1, window & np.uint64(0xFFFFFFFF), size // 4 + 2)
+        return out.astype(">u4").tobytes()[:size], begins[::STRIDE]
 
     def decode(self, stream: bytes, checkpoints: np.ndarray, count: int) -> np.ndarray:
         """`count` ids of a code stream, read from all checkpoints side by side."""
@@ -93,14 +91,23 @@ class Code:
         return out.T.reshape(-1)[:count]
 
 
+def _planes(ids: bytes) -> bytes:
+    """All first bytes of the ids, then all second bytes and so on, which compresses well."""
+    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _ids(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _tokenized(docs: DataFrame, vocabulary: str, end_id: int, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, ids, order): little-endian unsigned 32-bit ids of each row, and what orders rows of one doc_id."""
+    """(doc_id, ids, order): _planes() of each row's ids, and what orders rows of one doc_id."""
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = ByteBpe(vocabulary)
         for batch in batches:
-            batch["ids"] = [bpe.ids(t or "") + end for t in batch.pop("text")]
+            batch["ids"] = [_planes(bpe.ids(t or "") + end) for t in batch.pop("text")]
             yield batch
 
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -113,8 +120,8 @@ def _counts(rows: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+            for i in range(0, len(batch), 100):
+                own = np.bincount(np.concatenate([_ids(ids) for ids in batch["ids"][i : i + 100]]), minlength=len(total))
                 own[: len(total)] += total
                 total = own
         used = np.flatnonzero(total)
@@ -142,16 +149,16 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 2, d
         doc_ids, held, size, start = [], [], 0, 0
 
         def block() -> pd.DataFrame:
-            stream, checkpoints = code.encode(np.frombuffer(b"".join(held), "<u4"))
+            stream, checkpoints = code.encode(np.concatenate(held))
             named = [None if pd.isna(i) else int(i) for i in doc_ids]
-            return pd.DataFrame([(start, named, [len(h) // 4 for h in held], checkpoints, stream)],
+            return pd.DataFrame([(start, named, [len(h) for h in held], checkpoints, stream)],
                                 columns=["start", "doc_ids", "lengths", "checkpoints", "bits"])
 
         for batch in batches:
             for i, ids in zip(batch["doc_id"], batch["ids"]):
                 doc_ids.append(i)
-                held.append(ids)
-                size += len(ids) // 4
+                held.append(_ids(ids))
+                size += len(held[-1])
                 if size >= BLOCK_IDS:
                     yield block()
                     doc_ids, held, size, start = [], [], 0, start + size
