@@ -27,6 +27,10 @@ def test_heavy_account_spreads_and_files_are_ordered(spark):
     ('{"ts": "12d"}', "bad_value"), ('{"length": "0x1p3"}', "bad_value"), ('{"length": "NaN"}', "bad_value"),
     ('{"length": 1e400}', "bad_value"), ('{"ts": "1.0000000000000000001"}', "bad_value"), ('{"ts": 1.5}', "bad_value"),
     ('{"ts":1}],[{"ts":2}', "malformed"), ('{"ts":1} {"ts":2}', "malformed"), ("[1]", "malformed"),
+    ('{"ts": 1e-19}', "bad_value"), ('{"ts": "1.0000000000000000001e0"}', "bad_value"), ('{"ts": "1.25e1"}', "bad_value"),
+    ('{"ts": "1e19"}', "bad_value"), ('{"ts": "10e-2"}', "bad_value"), ('{"ts": "."}', "bad_value"), ('{"status": 3e9}', "bad_value"),
+    ('{"ts":1},"end of line"]', "malformed"), ('{"ts":1},"', "malformed"),
+    ('{"ts": "1.250e2", "status": "100e-2", "userId": "-0.0e-99", "sessionId": "0e400"}', None),
     ('\t{"ts": "1.785644325734E12"}', None), ('{"ts": "12.0", "length": ".5"}', None), ('{"ts": " "}', None),
 ])
 def test_raw_values(spark, line, reason):
