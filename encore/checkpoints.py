@@ -34,7 +34,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def staged(df: DataFrame, purpose: str = "stage") -> DataFrame:
+def staged(df: DataFrame, purpose: str = "stage", compression: str = "snappy") -> DataFrame:
     """Write `df` as a table into the shared folder and read it back.
 
     Lineage is cut, a lost executor costs nothing, and Spark knows the real size of what it
@@ -42,5 +42,5 @@ def staged(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

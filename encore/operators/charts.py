@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.checkpoints import checkpointed
 
+from encore.functions.text import loose_title
 from encore.functions.timeparts import week_start
 from encore.operators.ranking import top_k, top_k_per_group
 
@@ -60,3 +61,23 @@ def weekly_chart(fact: DataFrame, k: int = 10) -> DataFrame:
     )
     out = chart.join(prev, ["week_start", "song_id"], "left")
     return out.select("week_start", "rank", "song_id", "plays", "prev_rank")
+
+
+def song_genres(tags: DataFrame) -> DataFrame:
+    """(song_id, genre): the different genres of each song, with names in one form."""
+    names = tags.select("genre").distinct().select("genre", loose_title(F.col("genre")).alias("name"))
+    return tags.join(names, "genre").select("song_id", F.col("name").alias("genre")).distinct()
+
+
+def genre_charts(fact: DataFrame, tags: DataFrame, k: int = 10) -> DataFrame:
+    """Top k songs of every genre per Monday-starting week, with all plays of the genre in that week.
+
+    A song counts fully in each of its genres, and one without any in the null genre.
+    """
+    week = week_start(F.col("start_time").cast("date")).alias("week_start")
+    songs = fact.where("song_id is not null").groupBy(week, "song_id").agg(F.count("*").alias("plays"))
+    tagged = songs.join(song_genres(tags), "song_id", "left")
+    total = tagged.groupBy("week_start", F.col("genre").alias("of")).agg(F.sum("plays").alias("genre_plays"))
+    chart = top_k_per_group(tagged, k, ["week_start", "genre"], [F.desc("plays"), F.asc("song_id")]).alias("c")
+    both = (F.col("c.week_start") == total["week_start"]) & F.col("genre").eqNullSafe(F.col("of"))
+    return chart.join(total, both).select("c.week_start", "genre", "rank", "song_id", "plays", "genre_plays")

@@ -32,6 +32,12 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.select("user_id", *USER_VALUES, F.col("_order_last_ts").alias("last_ts"))
 
 
+def latest_states(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The latest of several user states (with last_ts) per account, as if all had been built at once."""
+    latest = latest_per_key(stored.unionByName(changes), ["user_id"], ["last_ts"], USER_VALUES)
+    return latest.select("user_id", *USER_VALUES, F.col("_order_last_ts").alias("last_ts"))
+
+
 def new_time_rows(stored_time: DataFrame, events: DataFrame) -> DataFrame:
     """Time-dimension rows for event seconds not yet stored."""
     seconds = events.select(start_time("ts").alias("start_time")).distinct()

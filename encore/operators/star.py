@@ -6,7 +6,7 @@ songs carry one catalogue record per row with the artist inlined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import start_time, time_parts
@@ -74,14 +74,15 @@ def title_matches(songs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def in_fact_order(fact: DataFrame) -> DataFrame:
-    """Fact rows by account, then time: the order in which the fact table is written.
+def in_fact_order(fact: DataFrame, bucket: Column | None = None) -> DataFrame:
+    """Fact rows by account, then time: the order in which the fact table is written; by `bucket` before that.
 
     Ranges are cut on time and session as well, so the rows of a heavy account spread over
     tasks. Sorting on every column makes a retried task see the same rows in the same order.
     """
-    first = ["user_id", "start_time", "session_id"]
-    return fact.repartitionByRange(*first).sortWithinPartitions(*first, *[c for c in fact.columns if c not in first])
+    keys = ["user_id", "start_time", "session_id"]
+    first = keys if bucket is None else [bucket, *keys]
+    return fact.repartitionByRange(*first).sortWithinPartitions(*first, *[c for c in fact.columns if c not in keys])
 
 
 def fact_rows(events: DataFrame, songs: DataFrame, extra: tuple[str, ...] = (), checked: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.operators import accounts
 from encore.operators import activity as ops
 from encore.plans.inputs import listen_events
 
@@ -128,6 +129,16 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return ops.session_summary(listen_events(spark, root))
 
 
+def account_day_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Level, recent listening and days since last seen, for every account and day, quiet days included."""
+    return accounts.day_snapshots(listen_events(spark, root))
+
+
+def artist_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """What part of each month's fees of paying accounts goes to each artist they played."""
+    return accounts.artist_payouts(listen_events(spark, root))
+
+
 # Reference SQL (DuckDB, tables as views named after them) ----------------------------------
 
 ST = "make_timestamp((ts // 1000) * 1000000)"
@@ -327,3 +338,28 @@ SELECT CAST(sessionId AS BIGINT) AS session_id, CAST(userId AS BIGINT) AS user_i
        coalesce(sum(CASE WHEN {PLAY} THEN length END), 0.0) AS listened_seconds
 FROM listen_events GROUP BY sessionId, userId
 """
+
+ACCOUNT_DAY_SNAPSHOT_SQL = """
+WITH e AS (SELECT userId AS user_id, CAST(make_timestamp(ts // 1000 * 1000000) AS DATE) AS d, ts, level, page = 'NextSong' AS play
+           FROM listen_events WHERE userId IS NOT NULL),
+days AS (SELECT user_id, d, arg_min(level, (-ts, level)) AS level, count(*) FILTER (WHERE play) AS plays FROM e GROUP BY ALL),
+grid AS (SELECT user_id, CAST(unnest(generate_series(min(d), (SELECT max(d) FROM e), INTERVAL 1 DAY)) AS DATE) AS d FROM e GROUP BY user_id),
+g AS (SELECT user_id, d, days.level, plays, days.user_id IS NOT NULL AS active FROM grid LEFT JOIN days USING (user_id, d))
+SELECT CAST(user_id AS BIGINT) AS user_id, d AS snapshot_date, last_value(level IGNORE NULLS) OVER w AS level, coalesce(plays, 0) AS plays,
+       CAST(coalesce(sum(plays) OVER (w ROWS 6 PRECEDING), 0) AS BIGINT) AS plays_7d,
+       CAST(coalesce(sum(plays) OVER (w ROWS 27 PRECEDING), 0) AS BIGINT) AS plays_28d,
+       CAST(count(*) FILTER (WHERE active) OVER (w ROWS 27 PRECEDING) AS INTEGER) AS active_days_28d,
+       CAST(d - max(CASE WHEN active THEN d END) OVER w AS INTEGER) AS days_since_seen
+FROM g WINDOW w AS (PARTITION BY user_id ORDER BY d)
+"""
+
+ARTIST_PAYOUTS_SQL = """
+WITH p AS (SELECT DISTINCT * EXCLUDE (log_file) FROM listen_events
+           WHERE page = 'NextSong' AND level = 'paid' AND userId IS NOT NULL AND artist IS NOT NULL),
+c AS (SELECT CAST(year(make_timestamp(ts // 1000 * 1000000)) AS INTEGER) AS year, CAST(month(make_timestamp(ts // 1000 * 1000000)) AS INTEGER) AS month,
+             userId, artist, count(*) AS n FROM p GROUP BY ALL),
+s AS (SELECT *, n / sum(n) OVER (PARTITION BY year, month, userId) AS part FROM c)
+SELECT year, month, artist, sum(part) AS fees, count(*) AS payers,
+       sum(part) / (SELECT count(DISTINCT userId) FROM c WHERE c.year = s.year AND c.month = s.month) AS share
+FROM s GROUP BY year, month, artist
+"""

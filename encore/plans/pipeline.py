@@ -9,9 +9,9 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from encore.functions.timeparts import file_date
 from encore.operators import incremental, star
@@ -24,18 +24,19 @@ from encore.sources.store import TableStore, max_value
 DIM_USER_WITH_TS = StructType(TABLE_SCHEMAS["dim_user"].fields + [StructField("last_ts", LongType(), True)])
 
 
-def new_store(spark: SparkSession, purpose: str, tables: str | None = None) -> TableStore:
-    """The lasting tables in folder `tables`, or new ones in a folder of their own."""
-    return TableStore(spark, tables or work_dir(spark, purpose), dict(TABLE_SCHEMAS))
+def new_store(spark: SparkSession, purpose: str, tables: str | None = None, database: str | None = None,
+              buckets: dict[str, tuple[str, int]] | None = None) -> TableStore:
+    """The lasting tables in folder `tables`, or new ones in a folder of their own; see TableStore for the rest."""
+    return TableStore(spark, tables or work_dir(spark, purpose), dict(TABLE_SCHEMAS), database, buckets)
 
 
-def numbered_fact(fact_rows: DataFrame, id_base: int) -> DataFrame:
-    """Fact rows in storage order with ids from id_base.
+def numbered_fact(fact_rows: DataFrame, id_base: int, bucket: Column | None = None) -> DataFrame:
+    """Fact rows in storage order with ids from id_base; rows of one `bucket` stay together.
 
     Ids are taken after the sort, in the writing stage, so a retried task renumbers the same
     rows identically.
     """
-    return with_row_ids(star.in_fact_order(fact_rows), "songplay_id", id_base).select(*TABLE_SCHEMAS["fact_songplay"].names)
+    return with_row_ids(star.in_fact_order(fact_rows, bucket), "songplay_id", id_base).select(*TABLE_SCHEMAS["fact_songplay"].names)
 
 
 def star_tables(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
@@ -104,12 +105,29 @@ def write_star(store: TableStore, events: DataFrame, songs: DataFrame, mode: str
         df = built[name]
         if name == "fact_songplay":
             base = 0 if mode == "replace" else max_value(store.read(name), "songplay_id") + 1
-            writes.append((name, numbered_fact(df, base), mode, None, run_id, True))
+            writes.append((name, numbered_fact(df, base, store.bucket(name)), mode, None, run_id, True))
         else:
             writes.append((name, df, mode, SORT_KEYS[name], run_id, True))
     publish_in_order(store, stage_in_parallel(store, writes), atomic)
 
 
+def build_from_raw(store: TableStore, lines: DataFrame, paths: list[str], song_files: DataFrame, fresh: bool) -> DataFrame:
+    """Load raw log lines and song files into the staging tables and build the star from them.
+
+    With `fresh`, all seven tables are emptied first, so a repeated run gives the same tables. Otherwise rows are added to
+    what they hold, in staging and star alike. Any bad line or record fails the run; tables written before that keep their
+    rows. Returns (table_name, row_count).
+    """
+    raw_json.check_paths(paths)
+    if fresh:
+        store.reset(ALL_TABLES)
+    else:
+        store.create(ALL_TABLES)
+    load_staging(store, lines, paths, song_files)
+    write_star(store, store.read("staging_events"), store.read("staging_songs"), "replace" if fresh else "append")
+    return store.counts(ALL_TABLES)
+
+
 def load_staging(store: TableStore, lines: DataFrame, paths: list[str], song_files: DataFrame) -> None:
     """Strictly load raw event lines and song files, appending to the staging tables."""
     store.write("staging_events", raw_json.load_event_lines(lines, paths), "append")
@@ -119,29 +137,24 @@ def load_staging(store: TableStore, lines: DataFrame, paths: list[str], song_fil
 def _raw_inputs(spark: SparkSession, root: str, event_prefix: str, song_prefix: str):
     lines = raw_json.with_prefix(read_table(spark, root, "clean_event_json"), "log_file", event_prefix)
     paths = raw_json.ordered_paths(read_table(spark, root, "jsonpaths"))
-    raw_json.check_paths(paths)
     songs = raw_json.with_prefix(read_table(spark, root, "clean_song_json"), "path", song_prefix)
     return lines, paths, songs
 
 
-def full_refresh(spark: SparkSession, root: str, event_prefix: str = "", song_prefix: str = "") -> DataFrame:
-    """Reset all seven tables, load both staging tables from raw JSON, build the star."""
-    store = new_store(spark, "full_refresh")
-    lines, paths, song_files = _raw_inputs(spark, root, event_prefix, song_prefix)
-    store.reset(ALL_TABLES)
-    load_staging(store, lines, paths, song_files)
-    write_star(store, store.read("staging_events"), store.read("staging_songs"), "replace")
-    return store.counts(ALL_TABLES)
+def full_refresh(spark: SparkSession, root: str, event_prefix: str = "", song_prefix: str = "", tables: str | None = None) -> DataFrame:
+    """Reset all seven tables, load both staging tables from raw JSON, build the star.
 
+    `tables` names the folder of lasting tables, whose content is replaced.
+    """
+    return build_from_raw(new_store(spark, "full_refresh", tables), *_raw_inputs(spark, root, event_prefix, song_prefix), fresh=True)
 
-def load_and_build(spark: SparkSession, root: str, event_prefix: str = "", song_prefix: str = "") -> DataFrame:
-    """From empty tables: append loaded staging rows, then append the five star tables."""
-    store = new_store(spark, "load_and_build")
-    lines, paths, song_files = _raw_inputs(spark, root, event_prefix, song_prefix)
-    store.reset(ALL_TABLES)
-    load_staging(store, lines, paths, song_files)
-    write_star(store, store.read("staging_events"), store.read("staging_songs"), "append")
-    return store.counts(ALL_TABLES)
+
+def load_and_build(spark: SparkSession, root: str, event_prefix: str = "", song_prefix: str = "", tables: str | None = None) -> DataFrame:
+    """Append loaded staging rows, then the five star tables built from all staged rows.
+
+    Starts from empty tables, unless `tables` names the folder of lasting ones.
+    """
+    return build_from_raw(new_store(spark, "load_and_build", tables), *_raw_inputs(spark, root, event_prefix, song_prefix), fresh=False)
 
 
 def reset_star_schema(store: TableStore) -> DataFrame:
@@ -173,15 +186,28 @@ def refresh_from_staged(spark: SparkSession, root: str) -> DataFrame:
     return refresh_star(store, events, songs)
 
 
+def unfinished_run(store: TableStore) -> str:
+    """The id of the last refresh that began and did not end, or that of a new one, which begins now."""
+    begun, ended = store.marks("refresh_begun"), set(store.marks("refresh_ended"))
+    if begun and begun[-1] not in ended:
+        return begun[-1]
+    run_id = uuid.uuid4().hex
+    store.mark("refresh_begun", run_id)
+    return run_id
+
+
 def restart_refresh(spark: SparkSession, root: str, run_id: str | None = None, tables: str | None = None) -> DataFrame:
-    """Run (or resume) the refresh under `run_id`: tables the run completed are not rewritten.
+    """Run the refresh of the lasting tables in folder `tables`, or resume the one that stopped there.
 
-    Started again after a stop, with the same run_id, inputs and folder `tables`, it writes only the tables
-    still missing, so every table ends with exactly one complete version.
+    Started again after a stop, with the same inputs, it writes only the tables still missing, so every table ends with
+    exactly one complete version. A `run_id` names a run to resume or begin; without one, the last run that did not end goes on.
     """
     store = new_store(spark, "restart_refresh", tables)
     events, songs = listen_events(spark, root).drop("log_file"), song_catalog(spark, root)
-    return refresh_star(store, events, songs, run_id=run_id or uuid.uuid4().hex)
+    run_id = run_id or unfinished_run(store)
+    counts = refresh_star(store, events, songs, run_id=run_id)
+    store.mark("refresh_ended", run_id)
+    return counts
 
 
 def append_from_staged(store: TableStore, events: DataFrame, songs: DataFrame) -> None:
@@ -222,6 +248,7 @@ def merge_song_files(spark: SparkSession, root: str, prefix: str = "") -> DataFr
     songs = song_catalog(spark, root)
     files = raw_json.with_prefix(read_table(spark, root, "song_json"), "path", prefix)
     store = new_store(spark, "merge_song_files")
+    store.schemas["dim_song"] = StructType([*TABLE_SCHEMAS["dim_song"].fields, StructField("source", StringType())])
     store.write("dim_song", star.build_dim_song(songs).withColumn("source", F.lit("catalog")), "replace", ["song_id"])
     store.write("dim_artist", star.build_dim_artist(songs), "replace", ["artist_id"])
     records = raw_json.accepted_song_objects(files)

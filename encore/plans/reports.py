@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import charts, quality, star
-from encore.plans.inputs import listen_events, song_catalog, staged_events
+from encore.plans.inputs import listen_events, read_table, song_catalog, staged_events
 from encore.plans.star import BUILD_DIM_ARTIST_SQL, BUILD_DIM_TIME_SQL, BUILD_DIM_USER_SQL, FACT_ROWS_SQL
 from encore.schemas import LISTEN_EVENTS, SONG_REQUIRED
 
@@ -97,6 +97,11 @@ def weekly_chart(spark: SparkSession, root: str) -> DataFrame:
     return charts.weekly_chart(star.fact_rows(staged_events(spark, root), song_catalog(spark, root)))
 
 
+def genre_charts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most played songs of every genre per week."""
+    return charts.genre_charts(star.fact_rows(listen_events(spark, root), song_catalog(spark, root)), read_table(spark, root, "song_genres"))
+
+
 # Reference SQL (DuckDB, tables as views named after them) ----------------------------------
 
 
@@ -215,3 +220,13 @@ SELECT song, plays, listeners,
        lower(regexp_replace(nfc_normalize(song), '^\\s+|\\s+$', '', 'g')) IN (SELECT t FROM l) AS near_match
 FROM m
 """
+
+GENRE_CHARTS_SQL = """
+WITH f AS (SELECT CAST(date_trunc('week', make_timestamp(ts // 1000 * 1000000)) AS DATE) AS week_start, song_id
+           FROM listen_events JOIN song_catalog ON title = song WHERE page = 'NextSong' AND song_id IS NOT NULL),
+g AS (SELECT DISTINCT song_id, lower(trim(nfc_normalize(genre), chr(32) || chr(9) || chr(10) || chr(13))) AS genre FROM song_genres),
+c AS (SELECT week_start, genre, song_id, count(*) AS plays FROM f LEFT JOIN g USING (song_id) GROUP BY ALL)
+SELECT week_start, genre, CAST(row_number() OVER (PARTITION BY week_start, genre ORDER BY plays DESC, song_id) AS INTEGER) AS rank, song_id, plays,
+       CAST(sum(plays) OVER (PARTITION BY week_start, genre) AS BIGINT) AS genre_plays
+FROM c QUALIFY rank <= 10
+"""

@@ -61,6 +61,16 @@ FACT_SONGPLAY = _schema(
     "artist_id string, session_id bigint, location string, user_agent string"
 )
 
+# Columns that a row of each table must have; a write without one of them fails.
+REQUIRED = {
+    "staging_songs": SONG_REQUIRED,
+    "dim_user": ["user_id"],
+    "dim_song": ["song_id", "title", "artist_id"],
+    "dim_artist": ["artist_id", "name"],
+    "dim_time": DIM_TIME.names,
+    "fact_songplay": ["songplay_id", "start_time", "user_id", "user_agent"],
+}
+
 # Storage order of each star table (the key its files are range-partitioned and sorted on).
 SORT_KEYS = {
     "dim_user": ["user_id"],

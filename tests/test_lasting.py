@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from encore.plans import lasting, pipeline
-from encore.plans.inputs import read_table, song_catalog, staged_events
-from encore.schemas import ALL_TABLES, STAR_TABLES
+from encore.operators import quality
+from encore.plans import audits, lasting, pipeline
+from encore.plans.inputs import listen_events, read_table, song_catalog, staged_events
+from encore.schemas import ALL_TABLES, LISTEN_EVENTS, STAGING_EVENTS, STAR_TABLES
 from encore.sources import raw_json
 from table_checks import data_root
 
@@ -34,7 +38,7 @@ def assert_built_at_once(spark, store):
     assert ids.distinct().count() == ids.count()
 
 
-def test_landed_files_in_two_runs(spark, store):
+def test_landed_files_in_three_runs(spark, store, monkeypatch):
     root = data_root("sf0.001")
     lines, songs = read_table(spark, root, "event_json"), read_table(spark, root, "song_json")
     paths = raw_json.ordered_paths(read_table(spark, root, "jsonpaths"))
@@ -46,8 +50,14 @@ def test_landed_files_in_two_runs(spark, store):
     first = songs.where("crc32(path) % 2 = 0")
     lasting.add_landed_files(store, lines.where("crc32(log_file) % 2 = 0"), paths, first)
     assert_built_at_once(spark, store)
+    before, read = set(store.current_locations("staging_events")), []
+    monkeypatch.setattr(lasting, "read_folders", lambda spark, folders: read.extend(folders) or spark.read.schema(STAGING_EVENTS).parquet(*folders))
+    lasting.add_landed_files(store, lines.where("crc32(log_file) % 4 = 1"), paths, songs.limit(0))
+    assert not read  # no new song, so no old event is read
+    assert_built_at_once(spark, store)
     lasting.add_landed_files(store, lines, paths, songs.unionByName(late))
     assert_built_at_once(spark, store)
+    assert before & set(read)
     assert store.read("fact_songplay").where("song_id = 'S'").count() > 0
     entries = len(store.entries())
     lasting.add_landed_files(store, lines, paths, songs)
@@ -65,3 +75,58 @@ def test_erased_accounts_leave_no_row_and_no_file(spark, store):
     assert counts["dim_user"].rows_before == counts["dim_user"].rows_after + 1
     again = lasting.erase_accounts(store, spark.createDataFrame([(1,), (-5,)], "userId long")).collect()
     assert {r.table_name for r in again} == set(ALL_TABLES) and all(r.rows_before == r.rows_after for r in again)
+
+
+def test_erasure_reaches_quarantined_lines(spark, store):
+    # Made-up rejected lines of two accounts.
+    lines = spark.createDataFrame([("f", 1, '{"userId": "1", "ts": "x"}', "bad_value"), ("f", 2, '{"userId":12, "ts"', "malformed")], lasting.QUARANTINE)
+    store.schemas |= lasting.HELPERS
+    store.write("quarantine", lines)
+    lasting.erase_accounts(store, spark.createDataFrame([(1,)], "userId long"))
+    assert [r.line_no for r in store.read("quarantine").collect()] == [2]
+
+
+def test_audits_read_only_new_folders(spark, store):
+    def check():
+        fact = store.read("fact_songplay")
+        parents = {key: store.read(t).select(key) for t, key in audits.DIMENSION_KEYS.items()}
+        want = [quality.orphan_references(fact, parents)]
+        want.append(reduce(DataFrame.union, [quality.duplicate_keys(store.read(t), t, k, quality.time_text if k == "start_time" else quality.key_text)
+                                             for t, k in audits.DIMENSION_KEYS.items()]))
+        got = [audits.orphan_references(store), audits.duplicate_keys(store)]
+        assert [sorted(g.collect()) for g in got] == [sorted(w.collect()) for w in want]
+        return [g.count() for g in got]
+
+    check()
+    done = store.current_locations("key_counts")
+    store.write("dim_user", store.read("dim_user").limit(3))
+    lone = store.read("fact_songplay").limit(2).selectExpr("songplay_id + 1000000000000 AS songplay_id", "start_time", "-7L AS user_id", "level",
+                                                           "'none' AS song_id", "artist_id", "session_id", "location", "user_agent")
+    store.write("fact_songplay", lone)
+    orphans, doubles = check()
+    assert orphans == 2 and doubles >= 3 and store.current_locations("key_counts")[: len(done)] == done
+    assert len(store.current_locations("key_counts")) == len(done) + 2
+
+
+def test_reloaded_period(spark):
+    root = data_root("sf0.001")
+    events, songs, lines = listen_events(spark, root), song_catalog(spark, root), read_table(spark, root, "clean_event_json")
+    store = pipeline.new_store(spark, "t-reload")
+    store.schemas["staging_events"] = LISTEN_EVENTS
+    store.write("staging_events", events)
+    store.write("staging_songs", songs)
+    pipeline.refresh_star(store, events, songs)
+    paths = raw_json.ordered_paths(read_table(spark, root, "jsonpaths"))
+    bad = lines.where("log_file like '%2026-11-03%'").limit(1).withColumn("line", F.lit("{cut"))  # made up to be refused
+    before = len(store.entries())
+    with pytest.raises(Exception, match="event load rejected"):
+        lasting.reload_period(store, lines.unionByName(bad), paths, "2026-11-01", "2026-11-30")
+    assert len(store.entries()) == before
+    first = lasting.reload_period(store, lines, paths, "2026-11-01", "2026-11-30")
+    inside = F.col("log_file").rlike("2026-11-[0-9]{2}-events")
+    want = events.where(~inside).unionByName(raw_json.load_event_lines(lines.where(inside), paths, keep=["log_file"]))
+    got = store.read("staging_events")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not want.where(inside).isEmpty()
+    assert_built_at_once(spark, store)
+    again = lasting.reload_period(store, lines, paths, "2026-11-01", "2026-11-30")
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
