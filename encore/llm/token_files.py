@@ -107,8 +107,9 @@ def _tokenized(docs: DataFrame, vocabulary: str, end_id: int, doc_id: str, text:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = ByteBpe(vocabulary)
         for batch in batches:
-            batch["ids"] = [_planes(bpe.ids(t or "") + end) for t in batch.pop("text")]
-            yield batch
+            for i in range(0, len(batch), 500):
+                some = batch.iloc[i : i + 500]
+                yield pd.DataFrame({"doc_id": some["doc_id"], "ids": [_planes(bpe.ids(t or "") + end) for t in some["text"]]})
 
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return named.mapInPandas(encode, "doc_id long, ids binary").withColumn("order", F.xxhash64("ids"))
@@ -138,7 +139,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 2, d
     all ids, of which there are at most as many as the vocabulary has.
     """
     ship_package_to_workers()
-    rows = staged(_tokenized(docs, vocabulary, end_id, doc_id, text), "token_ids")
+    rows = staged(_tokenized(docs, vocabulary, end_id, doc_id, text), "token_ids", compression="zstd")
     counts = _counts(rows).toPandas().sort_values("id")  # as long as the vocabulary, at most
     symbols, bits = counts["id"].to_numpy("int64"), code_lengths(counts["count"].to_numpy("int64"))
     lengths = pd.DataFrame({"id": symbols, "bits": bits})
