@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from encore.checkpoints import staged
 from encore.functions import ship_package_to_workers
+from encore.llm.markup import tokens
 
 #: Elements without an end tag, and elements that a new one of the same group ends.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -39,12 +40,10 @@ ASIDE_WORDS = re.compile(
 THRESHOLD, PRESENTATION, LEAN = 0.3, 0.1, 16
 
 
-#: Comments, whole elements whose content is no markup, tags (ending or not, name, attributes) and declarations.
-MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|textarea|title|iframe|noscript|template|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*+>)|[!?/][^>]*+>)", re.S | re.I)
+#: Elements nested deeper lie side by side, and longer labels go by their hash. Broken pages may never end an element.
+DEPTH, LABEL_CHARS = 64, 80
 HEADING = re.compile(r"(.*)/h[1-6](?![^./])", re.S)
-NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++))", re.I)
 
 
 class Element(NamedTuple):
@@ -66,12 +65,10 @@ class Page:
         self.titles: list[tuple[int, ...]] = []  # of each h1
         self.elements = 0
         self.text: list[str] = []
-        tokens = MARKUP.split(source or "")
-        self.text.append(tokens[0])
-        for _, ends, tag, attributes, text in zip(*(tokens[i::5] for i in range(1, 6))):
-            if tag:
-                (self._end if ends else self._start)(tag.lower(), attributes)
+        for text, ends, tag, attributes in tokens(source or ""):
             self.text.append(text)
+            if tag:
+                (self._end if ends else self._start)(tag, attributes)
         self._end_block()
         self._judge_words()
 
@@ -94,7 +91,8 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         given = _names(attributes) if "=" in attributes else ""
         if tag in INLINE and not ASIDE_WORDS.search(given):
-            self.open.append(self.open[-1]._replace(tag=tag))
+            if len(self.open) <= DEPTH:
+                self.open.append(self.open[-1]._replace(tag=tag))
             return
         if tag == "br":
             self.text.append(" ")
@@ -102,6 +100,7 @@ class Page:
         self._end_block()
         if tag in VOID:
             return
+        del self.open[DEPTH:]
         if tag in SELF_ENDING:
             block = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag not in INLINE)
             if self.open[block].tag in SELF_ENDING[tag]:
@@ -109,6 +108,8 @@ class Page:
         _, path, main, aside, named = self.open[-1]
         label = tag + "".join("." + re.sub(r"\d+", "0", name) for name in given.split()[:3])
         self.styles.setdefault(path, []).append(label)
+        if len(label) > LABEL_CHARS:
+            label = f"{tag}.{digest(label):x}"
         marks = tag in ("article", "main") or "role=main" in given
         aside = aside or tag in ASIDE or tag == "header" and not main
         if given and tag not in FRAME and not marks and ASIDE_WORDS.search(given):
@@ -220,10 +221,11 @@ def main_text(pages: DataFrame, host: Column, html: str = "html", name: str = "t
     """`pages` with `name`: the main text of each page, from its whole html.
 
     White space inside a block becomes one space and blocks are joined by one. A null or empty html gives
-    an empty text. Pages without a host are compared with each other. A column called `name` is replaced.
+    an empty text. Pages without a host are compared with each other. Repeated rows each get their text, and count as one
+    page in the comparison. A column called `name` is replaced.
     """
     hosted = pages.withColumn("__host", F.coalesce(host, F.lit("")))
-    cuts = staged(low_branches(hosted, "__host", html), "cuts").withColumnRenamed("host", "__host")
+    cuts = staged(low_branches(hosted, "__host", html), "cuts").withColumnsRenamed({"host": "__host", "cut": "__cut"})
 
     @F.pandas_udf("string")
     def extract(sources: pd.Series, cut: pd.Series) -> pd.Series:
@@ -231,4 +233,4 @@ def main_text(pages: DataFrame, host: Column, html: str = "html", name: str = "t
         return pd.Series([Page(s).main_text(set() if c is None else set(c.tolist()), known) for s, c in zip(sources, cut)],
                          dtype="object")
 
-    return hosted.join(cuts, "__host", "left").withColumn(name, extract(F.col(html), "cut")).drop("__host", "cut")
+    return hosted.join(cuts, "__host", "left").withColumn(name, extract(F.col(html), "__cut")).drop("__host", "__cut")

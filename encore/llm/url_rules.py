@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from html import unescape
 from typing import NamedTuple
 from urllib.parse import urljoin
 
@@ -13,11 +12,13 @@ from pyspark.sql import functions as F
 
 from encore.checkpoints import staged
 from encore.functions import ship_package_to_workers
+from encore.llm.markup import attributes_of, tokens
 from encore.operators.components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LINK = r"(?is)<link\s(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-REFRESH = r"(?is)<meta\s(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*['\"]?([^\"'\s>]+)"
+#: A refresh that waits longer than this many seconds is no redirect.
+INSTANT = 0
+REFRESH = re.compile(r"\s*(\d*+)[\d.]*+\s*+[;,]?\s*+(?:url\s*+=\s*+)?(.*)", re.I | re.S)
 
 
 class Rule(NamedTuple):
@@ -40,7 +41,6 @@ def path_of(url: Column) -> Column:
 
 def resolve(page: str, target: str) -> str | None:
     """The url that a page's link leads to; null where there is none with ://."""
-    target = unescape(target)
     if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", target):
         return target if "://" in target else None
     try:
@@ -50,16 +50,37 @@ def resolve(page: str, target: str) -> str | None:
     return found if re.match(r"[^/?#]*://", found) else None
 
 
+def targets(html: str) -> list[str]:
+    """Where a page's canonical link and its instant redirect lead to, the first of each."""
+    found: dict[str, str] = {}
+    for _, ends, name, given in tokens(html):
+        if ends or name not in ("link", "meta"):
+            continue
+        told = attributes_of(given)
+        if name == "link" and "canonical" in told.get("rel", "").lower().split():
+            found.setdefault(name, told.get("href", "").strip())
+        elif told.get("http-equiv", "").strip().lower() == "refresh":
+            seconds, to = REFRESH.match(told.get("content", "")).groups()
+            if int(seconds or 0) <= INSTANT:
+                found.setdefault(name, to.strip().strip("'\""))
+    return [to for to in found.values() if to]
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(url, other): canonical links and instant redirects that whole pages declare.
+    """(url, other): canonical links and instant redirects that whole pages declare, outside comments and scripts.
 
     Character references in targets are decoded, and relative targets are resolved against the page's url.
     """
     ship_package_to_workers()
-    follow = F.pandas_udf(lambda page, to: pd.Series(map(resolve, page, to), dtype="object"), "string")
-    named = F.explode(F.array(*[F.regexp_extract(html, pattern, 1) for pattern in (LINK, REFRESH)]))
-    found = pages.where(F.col(url).isNotNull()).select(F.col(url).alias("url"), named.alias("to")).where("to != ''")
-    return found.select("url", follow("url", "to").alias("other")).where("other is not null and other != url")
+
+    @F.pandas_udf("array<string>")
+    def linked(urls: pd.Series, sources: pd.Series) -> pd.Series:
+        return pd.Series([[resolve(u, to) for to in targets(s)] for u, s in zip(urls, sources)], dtype="object")
+
+    # Most pages have neither, which is told without leaving the scan.
+    declares = F.col(html).rlike(r"(?i)\bcanonical\b|\brefresh\b")
+    found = pages.where(F.col(url).isNotNull() & declares).select(F.col(url).alias("url"), F.explode(linked(url, html)).alias("other"))
+    return found.where("other is not null and other != url")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], aliases: DataFrame, url: str = "url") -> DataFrame:

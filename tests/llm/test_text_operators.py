@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -123,11 +124,24 @@ def test_page_text(html, text):
     assert site_style.Page(html).main_text() == text
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<link ", "<div>", "<div>x", "<b>", "<b><p>", "<p class='", "<a '>'", "<a b=\"'>", "<!--", "</div", "<li class=a9>"])
+def test_broken_pages_take_no_longer(piece):
+    source = piece * (1_000_000 // len(piece))
+    began = time.process_time()
+    site_style.Page(source).main_text()
+    assert url_rules.targets(source) == [] and time.process_time() - began < 6
+
+
+def test_deep_pages_keep_their_text():
+    source = "".join(f"<div><p>t{i}</p>" for i in range(300)) + "<b>" * 300 + "end"
+    assert site_style.Page(source).main_text() == " ".join(f"t{i}" for i in range(300)) + " end"
+
+
 def test_repeated_branches_are_cut(spark):
     # Made-up site: every page carries the same box, which no name gives away.
     page = "<div class='x'><p>Always the same words</p></div><div class='y'><p>Story {0} tells of {0}</p></div>"
-    rows = [(i, "http://a.example/", page.format(i)) for i in range(60)] + [(99, None, None)]
-    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    rows = [(i, "http://a.example/", page.format(i), i) for i in range(60)] + [(99, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, cut int")
     got = {r.page_id: r.text for r in site_style.main_text(pages, url_rules.host_of(F.col("url"))).collect()}
     assert got == {i: f"Story {i} tells of {i}" for i in range(60)} | {99: ""}
 
@@ -165,6 +179,15 @@ def test_links_are_resolved(spark):
     assert sorted(got) == sorted(2 * [t for t in targets.values() if t])
 
 
+@pytest.mark.parametrize("html, found", [
+    ("<!-- <link rel=canonical href=/x> --><script>'<link rel=canonical href=/x>'</script>", []), ("<link rel=canonical href=/x><link rel=canonical href=/y>", ["/x"]),
+    ("<meta http-equiv=refresh content='600; url=/x'>", []), ("<META content=\"0;URL='/x'\" http-equiv=Refresh>", ["/x"]), ("<link rel='canonical nofollow'>", []),
+    ("<link rel=stylesheet href=/canonical>", []), ("<meta http-equiv=refresh content=5>", []),
+])
+def test_declared_links(html, found):
+    assert url_rules.targets(html) == found
+
+
 def test_licences_are_found(spark):
     rows = [(1, "Intro.\nReleased under the MIT License."), (2, "All rights reserved"), (3, None), (4, "We hold no rights here"),
             *[(10 + i, f"ordinary words about topic {i}\nand under another line {i}") for i in range(60)]]
