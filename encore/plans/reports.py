@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import charts, quality, star
+from encore.operators import charts, quality, spelling, star
 from encore.plans.inputs import listen_events, read_table, song_catalog, staged_events
 from encore.plans.star import BUILD_DIM_ARTIST_SQL, BUILD_DIM_TIME_SQL, BUILD_DIM_USER_SQL, FACT_ROWS_SQL
 from encore.schemas import LISTEN_EVENTS, SONG_REQUIRED
@@ -102,6 +102,11 @@ def genre_charts(spark: SparkSession, root: str) -> DataFrame:
     return charts.genre_charts(star.fact_rows(listen_events(spark, root), song_catalog(spark, root)), read_table(spark, root, "song_genres"))
 
 
+def repair_unmatched_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue song that each played title without an exact match most likely means."""
+    return spelling.repair_unmatched(listen_events(spark, root), song_catalog(spark, root))
+
+
 # Reference SQL (DuckDB, tables as views named after them) ----------------------------------
 
 

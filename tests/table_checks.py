@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["listen_events", "song_catalog", "event_json", "song_json", "jsonpaths", "song_genres"]
+TABLES = ["listen_events", "song_catalog", "event_json", "song_json", "jsonpaths", "song_genres", "clean_event_json", "clean_song_json"]
 
 
 def data_root(scale: str = "sf0.01") -> str:
