@@ -25,6 +25,38 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
+    "lgpl": [
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "Licensed under the LGPL, version 2.1 or later.",
+    ],
+    "agpl": [
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "Licensed under the AGPL, version 3 or later.",
+    ],
+    "isc": [
+        "ISC License",
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "boost": [
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+    ],
+    "epl": [
+        "Eclipse Public License - v 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ],
+    "cc0": [
+        "CC0 1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
     "gpl": [
         "GNU General Public License Version 3, 29 June 2007",
         "GNU General Public License Version 2, June 1991",
@@ -60,22 +92,24 @@ NOTICES = {
 }
 #: Documents whose paragraphs stand for the unknown class, and paragraphs taken from them, at most.
 ORDINARY_DOCS, ORDINARY = 500, 2000
-#: Share of ordinary paragraphs that may pass the classifier, and of a notice's words and word pairs to be found.
+#: Share of ordinary lines with a telling word that may pass the classifier, and of a notice's words and word pairs to be found.
 FALSE_ALARMS, CONFIRMED = 0.001, 0.75
 FEATURES = 1 << 12
-#: Lines and characters that a notice may go on for after its first line: more than any notice has words and letters.
-NEXT_LINES, NEXT_CHARS = 30, 300
+
+
+def words_of(text: Column) -> Column:
+    """Words in lower case, without the signs of comments and boxes around them."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def grams(text: Column) -> Column:
     """Words and pairs of neighbouring words, in lower case."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.transform(F.array(words_of(text)), with_pairs)[0]  # splits the text once
 
-    def with_pairs(w: Column) -> Column:
-        pairs = F.zip_with(w, F.slice(w, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
-        return F.concat(w, F.filter(pairs, lambda p: p.isNotNull()))
 
-    return F.transform(F.array(words), with_pairs)[0]  # splits the text once
+def with_pairs(words: Column) -> Column:
+    pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(words, F.filter(pairs, lambda p: p.isNotNull()))
 
 
 def shares(found: Column, notices: list[tuple[str, list[str]]]) -> Column:
@@ -83,12 +117,29 @@ def shares(found: Column, notices: list[tuple[str, list[str]]]) -> Column:
     return F.transform(F.lit([part for _, part in notices]), lambda known: F.size(F.array_intersect(found, known)) / F.size(known))
 
 
-def likeness(found: Column, notices: list[tuple[str, list[str]]], family: Column | None = None) -> Column:
-    """Largest part of a notice text (of `family`, if given) whose words and pairs are among `found`."""
-    parts = shares(found, notices)
-    if family is not None:
-        parts = F.zip_with(parts, F.lit([name for name, _ in notices]), lambda part, name: F.when(name == family, part))
-    return F.array_max(parts)
+def likeness(found: Column, notices: list[tuple[str, list[str]]]) -> Column:
+    """Largest part of a notice text whose words and pairs are among `found`."""
+    return F.array_max(shares(found, notices))
+
+
+def length(known: list[str]) -> int:
+    """Different words of a notice text."""
+    return sum(" " not in g for g in known)
+
+
+def together(words: Column, notices: list[tuple[str, list[str]]], family: Column) -> Column:
+    """Largest part of a notice text of `family` that stands together in `words`: within a quarter more words than it has."""
+    told = [F.struct(F.lit(f).alias("family"), F.lit(known).alias("known"), F.lit(length(known) * 5 // 4 + 1).alias("reach")) for f, known in notices]
+
+    def among(words: Column) -> Column:
+        def best(notice: Column) -> Column:
+            begins = F.filter(F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1))), lambda i: F.array_contains(notice["known"], F.get(words, i - 1)))
+            return F.array_max(F.transform(begins, lambda i: F.size(F.array_intersect(
+                with_pairs(F.slice(words, i, notice["reach"])), notice["known"])) / F.size(notice["known"])))
+
+        return F.array_max(F.transform(F.filter(F.array(*told), lambda notice: notice["family"] == family), best))
+
+    return F.transform(F.array(words), among)[0]  # splits the text once
 
 
 def telling_words(notices: list[tuple[str, list[str]]]) -> list[str]:
@@ -118,39 +169,42 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     Paragraphs are lines, numbered from 1. A notice that is wrapped over several lines counts as one, at the last line
     from which it is still whole enough to be confirmed. A logistic regression over words and word pairs names the likeliest
-    family; its threshold is set so that hardly any ordinary paragraph passes, and a notice text of that family
-    must confirm the finding: `likeness` is the part of it that the paragraph holds. Null and empty texts have
+    family; its threshold is set so that hardly any other line of all documents passes, and a notice text of that family
+    must confirm the finding: `likeness` is the part of its words and word pairs that stands together there. Null and empty texts have
     no rows, documents without an id keep a null id, and repeated rows are scanned each time.
     """
     notices = _notice_grams(docs.sparkSession)
-    model, threshold = _train(docs, doc_id, text, notices)
-    judged = model.transform(_features(staged(_candidates(docs, doc_id, text, notices), "licence_lines"))).withColumn("odds", vector_to_array("probability"))
+    likely = staged(_candidates(docs, doc_id, text, notices), "licence_lines")
+    # The other documents show what is no notice; in these, any line could be a piece of one.
+    holders = likely.select(F.col("doc_id").alias("__holder")).distinct()
+    model, threshold = _train(docs.join(holders, F.col(doc_id) == F.col("__holder"), "left_anti"), doc_id, text, notices)
+    judged = model.transform(_features(likely)).withColumn("odds", vector_to_array("probability"))
     best = F.col("prediction").cast("int")
     found = judged.where(best > 0).select(
         "doc_id", "paragraph", F.get(F.array(*map(F.lit, NOTICES)), best - 1).alias("family"),
-        F.get("odds", best).alias("probability"), "grams", "notice")
+        F.get("odds", best).alias("probability"), words_of(F.col("notice")).alias("words"), "notice")
     return found.where(F.col("probability") >= threshold).withColumn(
-        "likeness", likeness(F.col("grams"), notices, F.col("family"))).where(F.col("likeness") >= CONFIRMED).select(
+        "likeness", together(F.col("words"), notices, F.col("family"))).where(F.col("likeness") >= CONFIRMED).select(
         "doc_id", "paragraph", "family", "probability", "likeness", "notice")
 
 
 def _candidates(docs: DataFrame, doc_id: str, text: str, notices: list) -> DataFrame:
     """(doc_id, paragraph, notice): lines that hold a notice text, alone or with the next ones of their paragraph."""
-    words = F.lit(telling_words(notices))
-    telling = lambda told: F.exists(words, lambda word: F.contains(told, word))
+    telling = _telling(notices)
+    most = max(length(known) for _, known in notices) * 5 // 4 + 1  # words, and so lines with words, that any notice can reach over
     split = docs.select(F.col(doc_id).alias("doc_id"), F.split(text, "\n").alias("lines"), F.transform(
         F.split(F.lower(text), "\n"), telling).alias("telling")).where(F.exists("telling", lambda t: t))
 
     def following(i: Column) -> Column:
-        after = F.transform(F.slice("lines", i + 2, NEXT_LINES), lambda line: F.left(line, F.lit(NEXT_CHARS)))
-        blank = F.array_position(F.transform(after, lambda line: F.trim(line) == ""), True)
+        after = F.transform(F.slice("lines", i + 2, most), lambda line: F.array_join(F.slice(words_of(line), 1, most), " "))
+        blank = F.array_position(after, "")
         return F.when(blank > 0, F.slice(after, 1, (blank - 1).cast("int"))).otherwise(after)
 
     near = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.exists(
-        F.slice("telling", i + 1, NEXT_LINES + 1), lambda t: t) & (F.trim(F.get("lines", i)) != ""))
+        F.slice("telling", i + 1, most + 1), lambda t: t) & (F.trim(F.get("lines", i)) != ""))
     rows = split.select("doc_id", F.explode(F.transform(near, lambda i: F.struct(
         (i + 1).cast("long").alias("paragraph"), F.get("lines", i).alias("line"), following(i).alias("next")))).alias("at"))
-    rows = rows.select("doc_id", "at.*").withColumn("rest", F.left(F.array_join("next", "\n"), F.lit(NEXT_CHARS)))
+    rows = rows.select("doc_id", "at.*").withColumn("rest", F.array_join(F.slice(F.split(F.array_join("next", " "), " "), 1, most), " "))
     rows = rows.withColumn("whole", F.concat_ws("\n", "line", "rest")).where(telling(F.lower("whole")))
     rows = rows.withColumn("parts", shares(grams(F.col("whole")), notices)).where(F.array_max("parts") >= CONFIRMED)
 
@@ -167,27 +221,34 @@ def _candidates(docs: DataFrame, doc_id: str, text: str, notices: list) -> DataF
         F.col("alone"), F.col("line")).otherwise(F.get(F.filter(pieces, confirmed), F.lit(0))).alias("notice"))
 
 
+def _telling(notices: list):
+    """A test whether a text in lower case holds any of telling_words()."""
+    words = F.lit(telling_words(notices))
+    return lambda told: F.exists(words, lambda word: F.contains(told, word))
+
+
 def _lines(docs: DataFrame, text: str) -> DataFrame:
     """(notice): every line that is not blank."""
     return docs.select(F.explode(F.split(text, "\n")).alias("notice")).where(F.trim("notice") != "")
 
 
 def _features(lines: DataFrame) -> DataFrame:
-    hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashed.transform(lines.withColumn("grams", grams(F.col("notice"))))
+    return _hashed(lines.withColumn("grams", grams(F.col("notice"))))
+
+
+def _hashed(lines: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True).transform(lines)
 
 
 def _train(docs: DataFrame, doc_id: str, text: str, notices: list) -> tuple[LogisticRegressionModel, float]:
-    """The classifier (class 0: unknown) and the probability that a family needs."""
+    """The classifier (class 0: unknown) and the probability that a family needs, from documents without notices."""
     ids = docs.select(F.col(doc_id).alias("__id")).where("__id is not null").distinct()
     some = staged(ids.orderBy(F.xxhash64("__id"), "__id").limit(ORDINARY_DOCS), "ordinary_ids")
     lines = _lines(docs.join(some, F.col(doc_id) == F.col("__id"), "left_semi"), text)
     ordinary = lines.select("notice").distinct().withColumn("grams", grams(F.col("notice"))).where(likeness(F.col("grams"), notices) < CONFIRMED / 2)
     ordinary = staged(ordinary.select("notice").orderBy(F.xxhash64("notice"), "notice").limit(ORDINARY), "ordinary")
-    held_out = F.pmod(F.xxhash64(F.lit(1), "notice"), F.lit(2)) == 0
-
     # Each notice as it is, and with any one of its words missing.
-    notices = F.array(*[F.struct(F.lit(i + 1.0).alias("label"), F.lit(n).alias("whole"))
+    told_grams, notices = notices, F.array(*[F.struct(F.lit(i + 1.0).alias("label"), F.lit(n).alias("whole"))
                         for i, ns in enumerate(NOTICES.values()) for n in ns])
     words = F.split("whole", " ")
     short = F.transform(F.sequence(F.lit(1), F.size(words)), lambda i: F.concat_ws(
@@ -195,10 +256,12 @@ def _train(docs: DataFrame, doc_id: str, text: str, notices: list) -> tuple[Logi
     told = docs.sparkSession.range(1).select(F.inline(notices)).select(
         "label", F.explode(F.concat(F.array_repeat("whole", 10), short)).alias("notice"))
     blank = docs.sparkSession.range(10).select(F.lit(0.0).alias("label"), F.lit("").alias("notice"))
-    rows = told.union(blank).union(ordinary.where(~held_out).select(F.lit(0.0).alias("label"), "notice"))
+    rows = told.union(blank).union(ordinary.select(F.lit(0.0).alias("label"), "notice"))
     model = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.5, maxIter=30).fit(
         staged(_features(rows).select("label", "features").coalesce(1), "licence_rows"))
-    unknown = model.transform(_features(ordinary.where(held_out))).select(
+    # The threshold heeds every line of all these documents that has a telling word.
+    near = _lines(docs, text).where(_telling(told_grams)(F.lower("notice"))).withColumn("grams", grams(F.col("notice")))
+    unknown = model.transform(_hashed(near.where(likeness(F.col("grams"), told_grams) < CONFIRMED / 2))).select(
         (1 - F.element_at(vector_to_array("probability"), 1)).alias("p"))
-    passing = unknown.approxQuantile("p", [1 - FALSE_ALARMS], 0.0)
-    return model, max(0.5, *passing)
+    passing = unknown.approxQuantile("p", [1 - FALSE_ALARMS], FALSE_ALARMS / 10)
+    return model, max([0.5, *passing])

@@ -208,6 +208,22 @@ def test_wrapped_licences_are_found(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(1, 1, "mit"), (1, 5, "mit"), (2, 1, "gpl"), (3, 1, "bsd"), (3, 3, "bsd")]
 
 
+def test_boxed_and_scattered_words(spark):
+    box = lambda text: "".join(f" *   {line:<120}   *\n" for line in text)
+    mit = ["Permission is hereby granted, free of charge,", "to any person obtaining", "a copy of this software", "and associated documentation", "files (the Software)"]
+    texts = {
+        1: "/" + "*" * 130 + "\n" + box(mit) + " " + "*" * 130 + "/",
+        2: "All the people met. Some said all rights of way were reserved for walkers, and the old rights reserved a path.",
+        3: "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published",
+        4: "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that",
+        5: "Distributed under the Boost Software License, Version 1.0.", 6: "x " * 20_000 + "all rights reserved " + "y " * 20_000}
+    rows = [*texts.items(), *[(10 + i, f"ordinary words about topic {i}\nand a licence to say all the rights {i}") for i in range(60)]]
+    got = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [
+        (1, 2, "mit"), (3, 1, "lgpl"), (4, 1, "isc"), (5, 1, "boost"), (6, 1, "all-rights-reserved")]
+    assert scan_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts: every fifth one holds invented insults.
     words = ["snarg", "blorfing", "blorfed", "vutz"]
