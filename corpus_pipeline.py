@@ -17,15 +17,24 @@ from encore.llm.toxicity import fit, score
 from encore.plans.inputs import read_table
 
 
+def beside(docs: DataFrame, names: list[str], operate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `operate` makes of the documents, with their own columns of these names, which it would replace, put back."""
+    away = {c: f"__own_{c}" for c in docs.columns if c in names}
+    return operate(docs.withColumnsRenamed(away)).drop(*names).withColumnsRenamed({new: old for old, new in away.items()})
+
+
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier does not find toxic."""
+    """Documents that the classifier does not find toxic. Null and empty texts are not toxic, and repeated rows fare alike."""
     model = fit(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
     return score(docs, model, name="__score").where("__score < 0.5").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that several of them share, but for one place of each line."""
-    kept = drop_repeated_lines(docs)
+    """Documents without the lines that several of them share, but for one place of each line.
+
+    No document goes; a null text becomes an empty one. Rows without an id keep all lines, and rows that repeat an id count as one document.
+    """
+    kept = beside(docs, ["n_lines", "n_dropped"], drop_repeated_lines)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -40,14 +49,20 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; those it does not take go."""
-    mixed = mix_sources(docs.withColumn("__size", word_count(F.col("text"))), size="__size")
-    times = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
-    return mixed.where("copies > 0").withColumn("__copy", times).select(*docs.columns)
+    """Documents as often as the mix takes them; those it does not take go.
+
+    Null and empty texts have no size and are taken as often as others of their source. Repeated rows are taken together.
+    """
+    def taken(sized: DataFrame) -> DataFrame:
+        times = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
+        return mix_sources(sized, size="__size").where("copies > 0").withColumn("__copy", times)
+
+    sized = docs.withColumn("__size", word_count(F.col("text")))
+    return beside(sized, ["source_size", "target", "copies"], taken).select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of tokenised documents that fill sequences of 2048 tokens."""
+    """Pieces of tokenised documents that fill sequences of 2048 tokens. A null or empty text is its end mark alone."""
     return pack(docs, vocabulary())
 
 
