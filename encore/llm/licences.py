@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -112,9 +114,21 @@ def with_pairs(words: Column) -> Column:
     return F.concat(words, F.filter(pairs, lambda p: p.isNotNull()))
 
 
+def constant(value: list, schema: str) -> Column:
+    """A nested list as one constant; built from single values, a plan with the notices in it takes seconds to make."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def shares(found: Column, notices: list[tuple[str, list[str]]]) -> Column:
-    """For each notice text, the part of its words and pairs that is among `found`."""
-    return F.transform(F.lit([part for _, part in notices]), lambda known: F.size(F.array_intersect(found, known)) / F.size(known))
+    """For each notice text, the part of its words and pairs that is among `found`; 0 without any of its telling_words()."""
+    told = constant([{"known": known, "telling": telling_words(known)} for _, known in notices],
+                    "array<struct<known: array<string>, telling: array<string>>>")
+
+    def of_all(found: Column) -> Column:
+        return F.transform(told, lambda notice: F.when(F.exists(notice["telling"], lambda word: F.array_contains(found, word)), F.size(
+            F.array_intersect(found, notice["known"])) / F.size(notice["known"])).otherwise(0.0))
+
+    return F.transform(F.array(found), of_all)[0]  # finds the words and pairs once, not for each notice
 
 
 def likeness(found: Column, notices: list[tuple[str, list[str]]]) -> Column:
@@ -129,7 +143,8 @@ def length(known: list[str]) -> int:
 
 def together(words: Column, notices: list[tuple[str, list[str]]], family: Column) -> Column:
     """Largest part of a notice text of `family` that stands together in `words`: within a quarter more words than it has."""
-    told = [F.struct(F.lit(f).alias("family"), F.lit(known).alias("known"), F.lit(length(known) * 5 // 4 + 1).alias("reach")) for f, known in notices]
+    told = constant([{"family": f, "known": known, "reach": length(known) * 5 // 4 + 1} for f, known in notices],
+                    "array<struct<family: string, known: array<string>, reach: int>>")
 
     def among(words: Column) -> Column:
         def best(notice: Column) -> Column:
@@ -137,24 +152,21 @@ def together(words: Column, notices: list[tuple[str, list[str]]], family: Column
             return F.array_max(F.transform(begins, lambda i: F.size(F.array_intersect(
                 with_pairs(F.slice(words, i, notice["reach"])), notice["known"])) / F.size(notice["known"])))
 
-        return F.array_max(F.transform(F.filter(F.array(*told), lambda notice: notice["family"] == family), best))
+        return F.array_max(F.transform(F.filter(told, lambda notice: notice["family"] == family), best))
 
     return F.transform(F.array(words), among)[0]  # splits the text once
 
 
-def telling_words(notices: list[tuple[str, list[str]]]) -> list[str]:
-    """Words of which a paragraph must hold one to be confirmed.
+def telling_words(known: list[str]) -> list[str]:
+    """Words of a notice text of which a paragraph must hold one to be confirmed.
 
-    Without the chosen words of a notice, too few of its words and pairs are left to confirm anything.
+    Without them, too few of the notice's words and pairs are left to confirm anything.
     """
-    chosen = set()
-    for _, known in notices:
-        words, left = sorted((g for g in known if " " not in g), key=len), known
-        while len(left) >= CONFIRMED * len(known):
-            word = words.pop()
-            chosen.add(word)
-            left = [g for g in left if word not in g.split(" ")]
-    return sorted(chosen)
+    chosen, words, left = [], sorted((g for g in known if " " not in g), key=len), known
+    while len(left) >= CONFIRMED * len(known):
+        chosen.append(words.pop())
+        left = [g for g in left if chosen[-1] not in g.split(" ")]
+    return chosen
 
 
 def _notice_grams(spark: SparkSession) -> list[tuple[str, list[str]]]:
@@ -194,14 +206,15 @@ def _candidates(docs: DataFrame, doc_id: str, text: str, notices: list) -> DataF
     most = max(length(known) for _, known in notices) * 5 // 4 + 1  # words, and so lines with words, that any notice can reach over
     split = docs.select(F.col(doc_id).alias("doc_id"), F.split(text, "\n").alias("lines"), F.transform(
         F.split(F.lower(text), "\n"), telling).alias("telling")).where(F.exists("telling", lambda t: t))
+    split = split.withColumn("squeezed", F.transform("lines", lambda line: F.array_join(F.slice(words_of(line), 1, most), " ")))
 
     def following(i: Column) -> Column:
-        after = F.transform(F.slice("lines", i + 2, most), lambda line: F.array_join(F.slice(words_of(line), 1, most), " "))
+        after = F.slice("squeezed", i + 2, most)
         blank = F.array_position(after, "")
         return F.when(blank > 0, F.slice(after, 1, (blank - 1).cast("int"))).otherwise(after)
 
     near = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.exists(
-        F.slice("telling", i + 1, most + 1), lambda t: t) & (F.trim(F.get("lines", i)) != ""))
+        F.slice("telling", i + 1, most + 1), lambda t: t) & (F.get("squeezed", i) != ""))
     rows = split.select("doc_id", F.explode(F.transform(near, lambda i: F.struct(
         (i + 1).cast("long").alias("paragraph"), F.get("lines", i).alias("line"), following(i).alias("next")))).alias("at"))
     rows = rows.select("doc_id", "at.*").withColumn("rest", F.array_join(F.slice(F.split(F.array_join("next", " "), " "), 1, most), " "))
@@ -222,8 +235,8 @@ def _candidates(docs: DataFrame, doc_id: str, text: str, notices: list) -> DataF
 
 
 def _telling(notices: list):
-    """A test whether a text in lower case holds any of telling_words()."""
-    words = F.lit(telling_words(notices))
+    """A test whether a text in lower case holds any notice's telling_words()."""
+    words = constant(sorted({word for _, known in notices for word in telling_words(known)}), "array<string>")
     return lambda told: F.exists(words, lambda word: F.contains(told, word))
 
 
