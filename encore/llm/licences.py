@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -97,11 +98,12 @@ ORDINARY_DOCS, ORDINARY = 500, 2000
 #: Share of ordinary lines with a telling word that may pass the classifier, and of a notice's words and word pairs to be found.
 FALSE_ALARMS, CONFIRMED = 0.001, 0.75
 FEATURES = 1 << 12
+NO_WORD = r"[^\p{L}\p{N}]+"
 
 
 def words_of(text: Column) -> Column:
     """Words in lower case, without the signs of comments and boxes around them."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.filter(F.split(F.lower(text), NO_WORD), lambda w: w != "")
 
 
 def grams(text: Column) -> Column:
@@ -119,9 +121,9 @@ def constant(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def shares(found: Column, notices: list[tuple[str, list[str]]]) -> Column:
+def shares(found: Column, notices: list[tuple[str, list[str], list[str]]]) -> Column:
     """For each notice text, the part of its words and pairs that is among `found`; 0 without any of its telling_words()."""
-    told = constant([{"known": known, "telling": telling_words(known)} for _, known in notices],
+    told = constant([{"known": known, "telling": telling} for _, known, telling in notices],
                     "array<struct<known: array<string>, telling: array<string>>>")
 
     def of_all(found: Column) -> Column:
@@ -131,7 +133,7 @@ def shares(found: Column, notices: list[tuple[str, list[str]]]) -> Column:
     return F.transform(F.array(found), of_all)[0]  # finds the words and pairs once, not for each notice
 
 
-def likeness(found: Column, notices: list[tuple[str, list[str]]]) -> Column:
+def likeness(found: Column, notices: list[tuple[str, list[str], list[str]]]) -> Column:
     """Largest part of a notice text whose words and pairs are among `found`."""
     return F.array_max(shares(found, notices))
 
@@ -141,9 +143,9 @@ def length(known: list[str]) -> int:
     return sum(" " not in g for g in known)
 
 
-def together(words: Column, notices: list[tuple[str, list[str]]], family: Column) -> Column:
+def together(words: Column, notices: list[tuple[str, list[str], list[str]]], family: Column) -> Column:
     """Largest part of a notice text of `family` that stands together in `words`: within a quarter more words than it has."""
-    told = constant([{"family": f, "known": known, "reach": length(known) * 5 // 4 + 1} for f, known in notices],
+    told = constant([{"family": f, "known": known, "reach": length(known) * 5 // 4 + 1} for f, known, _ in notices],
                     "array<struct<family: string, known: array<string>, reach: int>>")
 
     def among(words: Column) -> Column:
@@ -157,23 +159,26 @@ def together(words: Column, notices: list[tuple[str, list[str]]], family: Column
     return F.transform(F.array(words), among)[0]  # splits the text once
 
 
-def telling_words(known: list[str]) -> list[str]:
-    """Words of a notice text of which a paragraph must hold one to be confirmed.
+def telling_words(known: list[str], common: Counter) -> list[str]:
+    """Words of a notice text of which a paragraph must hold one to be confirmed, if possible those that other notices need as well.
 
     Without them, too few of the notice's words and pairs are left to confirm anything.
     """
-    chosen, words, left = [], sorted((g for g in known if " " not in g), key=len), known
+    words = sorted((g for g in known if " " not in g), key=lambda w: (len(w) > 5, common[w], w))
+    chosen, left = [], known
     while len(left) >= CONFIRMED * len(known):
         chosen.append(words.pop())
         left = [g for g in left if chosen[-1] not in g.split(" ")]
     return chosen
 
 
-def _notice_grams(spark: SparkSession) -> list[tuple[str, list[str]]]:
-    """Family and grams() of every notice text."""
+def _notice_grams(spark: SparkSession) -> list[tuple[str, list[str], list[str]]]:
+    """Family, grams() and telling_words() of every notice text."""
     rows = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(n).alias("notice")) for f, ns in NOTICES.items() for n in ns])
     told = spark.range(1).select(F.inline(rows)).select("family", F.array_distinct(grams(F.col("notice"))).alias("grams"))
-    return [(r["family"], r["grams"]) for r in told.collect()]
+    rows = told.collect()
+    common = Counter(g for r in rows for g in r["grams"])
+    return [(r["family"], r["grams"], telling_words(r["grams"], common)) for r in rows]
 
 
 def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -203,7 +208,7 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 def _candidates(docs: DataFrame, doc_id: str, text: str, notices: list) -> DataFrame:
     """(doc_id, paragraph, notice): lines that hold a notice text, alone or with the next ones of their paragraph."""
     telling = _telling(notices)
-    most = max(length(known) for _, known in notices) * 5 // 4 + 1  # words, and so lines with words, that any notice can reach over
+    most = max(length(known) for _, known, _ in notices) * 5 // 4 + 1  # words, and so lines with words, that any notice can reach over
     split = docs.select(F.col(doc_id).alias("doc_id"), F.split(text, "\n").alias("lines"), F.transform(
         F.split(F.lower(text), "\n"), telling).alias("telling")).where(F.exists("telling", lambda t: t))
     split = split.withColumn("squeezed", F.transform("lines", lambda line: F.array_join(F.slice(words_of(line), 1, most), " ")))
@@ -236,8 +241,8 @@ def _candidates(docs: DataFrame, doc_id: str, text: str, notices: list) -> DataF
 
 def _telling(notices: list):
     """A test whether a text in lower case holds any notice's telling_words()."""
-    words = constant(sorted({word for _, known in notices for word in telling_words(known)}), "array<string>")
-    return lambda told: F.exists(words, lambda word: F.contains(told, word))
+    words = constant(sorted({word for *_, telling in notices for word in telling}), "array<string>")
+    return lambda told: F.arrays_overlap(F.split(told, NO_WORD), words)
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
