@@ -23,6 +23,9 @@ from encore.sources.store import TableStore, max_value
 
 DIM_USER_WITH_TS = StructType(TABLE_SCHEMAS["dim_user"].fields + [StructField("last_ts", LongType(), True)])
 
+#: Delivery days of a backlog that are written together; a stopped run repeats no more than these.
+DAYS_AT_ONCE = 32
+
 
 def new_store(spark: SparkSession, purpose: str, tables: str | None = None, database: str | None = None,
               buckets: dict[str, tuple[str, int]] | None = None) -> TableStore:
@@ -274,41 +277,36 @@ def append_daily_files(spark: SparkSession, root: str, tables: str | None = None
 def process_days(store: TableStore, log: DataFrame, songs: DataFrame) -> DataFrame:
     """Apply each not yet processed delivery day of `log` to the star, in date order.
 
-    Per day: append its fact rows (ids above every earlier id), insert its unseen seconds
-    into the time dimension, append the latest state of its users to `user_changes`, and publish the
-    three writes together with the day's progress mark in one manifest commit. The changes of all days
-    then reach the user dimension in one merge, so a day's work does not grow with the history.
+    Each day appends its fact rows as a folder of its own, with ids above those of every earlier day, and is recorded. The days of
+    a backlog are written DAYS_AT_ONCE at a time, with the seconds that the time dimension lacks and the latest states of their
+    users, and published in one manifest commit. The states then reach the user dimension in one merge, so a day's work
+    does not grow with the history.
     """
     store.schemas["user_changes"] = DIM_USER_WITH_TS
     if not store.completed_in_run("dim_song", "catalog"):
         store.write("dim_song", star.build_dim_song(songs), "replace", ["song_id"], run_id="catalog")
         store.write("dim_artist", star.build_dim_artist(songs), "replace", ["artist_id"], run_id="catalog")
-    dated = log.withColumn("_file_date", file_date())
-    days = sorted(r[0] for r in dated.select("_file_date").distinct().collect())
+    dated = log.withColumn("file_day", F.coalesce(file_date().cast("string"), F.lit("None")))
     done = set(store.marks("processed_day"))
+    days = sorted({r[0] for r in dated.select("file_day").distinct().collect()} - done)
     catalogue = songs.where(F.col("title").isNotNull()).select("title", "song_id", "artist_id")
     next_id = max_value(store.read("fact_songplay"), "songplay_id") + 1
-    for day in days:
-        if str(day) in done:
-            continue
-        in_day = F.col("_file_date").eqNullSafe(F.lit(day))
-        if day is not None:
-            # A plain substring test on the file name reaches the Parquet reader as a pushed filter.
-            in_day = F.col("log_file").contains(f"{day}-events") & in_day
-        rows = dated.where(in_day).drop("_file_date", "log_file")
-        day_fact = star.fact_rows(rows, catalogue, checked=True)
-        writes = [
-            ("fact_songplay", numbered_fact(day_fact, next_id), "append", None, None, True),
-            ("dim_time", incremental.new_time_rows(store.read("dim_time"), rows), "append", ["start_time"], None,
-             False),
-            ("user_changes", star.build_dim_user(rows, with_last_ts=True), "append", None, None, False),
-        ]
-        # The day's three writes and its progress mark become visible in one manifest commit.
-        futures = stage_in_parallel(store, writes)
-        publish_in_order(store, futures, atomic=True,
-                         extra=[("processed_day", "mark", None, None, None, str(day))])
-        written = store.spark.read.parquet(futures[0].result()[2]).agg(F.max("songplay_id")).first()[0]
-        next_id = next_id if written is None else written + 1
+    for begin in range(0, len(days), DAYS_AT_ONCE):
+        some = days[begin : begin + DAYS_AT_ONCE]
+        rows = dated.where(F.col("file_day").isin(some))
+        fact = star.in_fact_order(star.fact_rows(rows, catalogue, checked=True, kept=("file_day",)), F.col("file_day"))
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            appended = pool.submit(store.stage_each, "fact_songplay", with_row_ids(fact, "songplay_id", next_id), "file_day")
+            others = stage_in_parallel(store, [
+                ("dim_time", incremental.new_time_rows(store.read("dim_time"), rows), "append", ["start_time"], None, False),
+                ("user_changes", star.build_dim_user(rows, with_last_ts=True), "append", None, None, False),
+            ])
+            wait([appended, *others])  # no write is still running when a failure is raised
+        facts = appended.result()
+        progress = [e for day in some for e in (facts.get(day), ("processed_day", "mark", None, None, None, day)) if e]
+        store.commit([f.result() for f in others] + progress)
+        if facts:
+            next_id = max_value(store.spark.read.parquet(facts[max(facts)][2]), "songplay_id") + 1
         store.compact("dim_time", max_parts=32, sort_keys=["start_time"])
     if store.current_locations("user_changes"):
         users = incremental.merge_changes(store.read("dim_user"), store.read("user_changes"))

@@ -263,6 +263,20 @@ class TableStore:
         self._written.update(folders)
         return [(table, "append", f, None, run_id, None) for f in folders]
 
+    def stage_each(self, table: str, df: DataFrame, part: str) -> dict[str, tuple]:
+        """Write the rows of each value of the text column `part` to a new folder of their own; return the manifest row of each.
+
+        A value may hold letters, digits and hyphens. The rows of `df` keep their order.
+        """
+        location = self._new_location(table)
+        kept = declared(df.drop(part), self.schemas[table], REQUIRED.get(table, []), table).columns
+        self._save(table, df.select(*kept, part), location, part)
+        schema = StructType([*df.select(*kept).schema.fields, StructField(part, StringType())])
+        values = [r[0] for r in self.spark.read.schema(schema).parquet(location).select(part).distinct().collect()]
+        folders = {v: f"{location}/{part}={v}" for v in values}
+        self._written.update(folders.values())
+        return {v: (table, "append", f, None, None, None) for v, f in folders.items()}
+
     def delete_replaced(self, tables: list[str]) -> list[str]:
         """Delete folders that the tables no longer use, if this object wrote them; return the others."""
         current = {loc for t in tables for loc in self.current_locations(t)}

@@ -83,6 +83,21 @@ def test_daily_increments_equal_full_rebuild(spark, staged):
     assert again == counts
 
 
+def test_backlog_is_written_in_few_steps_with_ids_in_day_order(spark, staged, monkeypatch):
+    """Twelve made-up delivery days, five at a time: three commits, and each day's ids lie above those of the day before."""
+    monkeypatch.setattr(pipeline, "DAYS_AT_ONCE", 5)
+    days = [f"2018-11-{d:02}" for d in range(1, 13)]
+    log = spark.createDataFrame([e + (f"log_data/2018/11/{d}-events-000.json",) for d in days for e in EVENTS], LISTEN_EVENTS)
+    store = pipeline.new_store(spark, "t-backlog")
+    store.schemas["dim_user"] = pipeline.DIM_USER_WITH_TS
+    commits, commit = [], store.commit
+    monkeypatch.setattr(store, "commit", lambda rows: (commits.append(rows), commit(rows)))
+    assert _counts(pipeline.process_days(store, log, staged[1]))["fact_songplay"] == 12 * 6
+    assert sum(any(r[1] == "mark" for r in rows) for rows in commits) == 3 and store.marks("processed_day") == days
+    ids = [sorted(r[0] for r in spark.read.parquet(p).select("songplay_id").collect()) for p in store.current_locations("fact_songplay")]
+    assert len(ids) == 12 and all(len(i) == 6 for i in ids) and sum(ids, []) == sorted(set(sum(ids, [])))
+
+
 def test_merge_users_keeps_newer_state(spark):
     stored = spark.createDataFrame([(1, "A", "B", "F", "free", 100), (2, "C", "D", "M", "paid", 50)],
                                    pipeline.DIM_USER_WITH_TS)
