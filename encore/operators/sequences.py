@@ -30,14 +30,28 @@ def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
     gap_ms do. They are combined into one row per slot before anything is ordered; an account
     then has at most one row per slot of the log's time span, however active it is.
     """
-    slots = events.where(F.col("userId").isNotNull()).groupBy(
-        "userId", F.floor(F.col("ts") / gap_ms).alias("_slot")
-    ).agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("page") == PLAY_PAGE, F.lit(1))).alias("plays"),
-    )
+    slots = events.where(F.col("userId").isNotNull()).groupBy("userId", slot(gap_ms).alias("_slot")).agg(
+        *[part.alias(name) for name, part in slot_parts().items()])
+    return joined_slots(slots, F.lit(gap_ms))
+
+
+def slot(gap_ms: int) -> Column:
+    """The stretch of gap_ms in which an event lies."""
+    return F.floor(F.col("ts") / gap_ms)
+
+
+def slot_parts() -> dict[str, Column]:
+    """What is told of an account's events within one slot."""
+    return {
+        "start_ts": F.min("ts"),
+        "end_ts": F.max("ts"),
+        "events": F.count(F.lit(1)),
+        "plays": F.count(F.when(F.col("page") == PLAY_PAGE, F.lit(1))),
+    }
+
+
+def joined_slots(slots: DataFrame, gap_ms: Column) -> DataFrame:
+    """Sessions of slots (userId, start_ts, end_ts, events, plays), at most one row per account and slot."""
     w = Window.partitionBy("userId").orderBy("start_ts")
     before = F.lag("end_ts").over(w)
     opens = slots.withColumn("_opens", (before.isNull() | (F.col("start_ts") - before > gap_ms)).cast("int"))

@@ -3,8 +3,9 @@
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
-from encore.streaming import sinks
+from encore.streaming import jobs, sinks
 from encore.streaming.jobs import combined
 
 
@@ -32,3 +33,34 @@ def test_sessions_joined_in_steps():
     parts = [combined(rows[i::3], 20, ["userId"]) for i in range(3)]
     assert combined(pd.concat(parts), 20, ["userId"]).values.tolist() == want
     assert len(want) > 20 and not len(combined(rows[:0], 20, []))
+
+
+def test_totals_add_up_over_batches(spark, tmp_path):
+    rng, path, want = random.Random(5), str(tmp_path / "log"), {}
+    how = {"n": "sum", "last": "max"}
+    write = sinks.totals_writer(path, ["k"], {"n": F.count("*"), "last": F.max("v")}, how, every=3)
+    for batch in range(8):
+        rows = [(rng.choice([None, 1, 2, 3]), rng.randrange(100)) for _ in range(6)]
+        for k, v in rows:
+            n, last = want.get(k, (0, v))
+            want[k] = (n + 1, max(last, v))
+        for _ in range(1 + (batch in (2, 4))):  # some batches are replayed
+            write(spark.createDataFrame(rows, "k long, v long"), batch)
+        assert {r.k: (r.n, r.last) for r in sinks.totals(spark, path, ["k"], how).collect()} == want
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    """Sessions of made-up events, each landed in a file of its own and one of them months late."""
+    times = [i * 1_000_000 for i in range(40)]
+    rows = [(7, t, "NextSong", i) for i, t in enumerate(times) if i != 20]
+    land = lambda some: spark.createDataFrame(some, "userId long, ts long, page string, part int").write.mode("append").partitionBy(
+        "part").parquet(str(tmp_path / "landing"))
+    land(rows + [(7, 10**10, "Home", 99)])
+    start = lambda: jobs.start_session_windows(spark, str(tmp_path / "landing"), str(tmp_path / "log"), str(tmp_path / "chk"))
+    result = lambda: sorted(tuple(r) for r in jobs.session_windows_result(spark, str(tmp_path / "log")).collect())
+    jobs.run_to_end(start())
+    assert len(list((tmp_path / "chk" / "commits").glob("[0-9]*"))) == 1
+    assert result() == [(7, 0, 19_000_000, 20, 20), (7, 21_000_000, 39_000_000, 19, 19), (7, 10**10, 10**10, 1, 0)]
+    land([(7, times[20], "NextSong", 20)])
+    jobs.run_to_end(start())
+    assert result() == [(7, 0, 39_000_000, 40, 40), (7, 10**10, 10**10, 1, 0)]
