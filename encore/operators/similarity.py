@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.checkpoints import staged
+from encore.operators.keys import dealt_for_pairs, ordered_ids
 from encore.operators.star import plays
 
 #: Accounts with the most artists, kept out of the pair join. Each is one bit of an artist's `widely`.
@@ -29,14 +30,8 @@ def artist_similarity(events: DataFrame, k: int = 10) -> DataFrame:
     wide = heard.groupBy("userId").agg(F.count("*").alias("artists")).orderBy(F.desc("artists"), "userId").limit(WIDE_ACCOUNTS)
     bits = {r["userId"]: 1 << i for i, r in enumerate(wide.collect())}
     bit = F.coalesce(*[F.when(F.col("userId") == u, F.lit(b)) for u, b in bits.items()], F.lit(0))
-    artists = staged(heard.groupBy("artist").agg(
-        F.count("*").alias("listeners"), F.bit_or(bit).alias("widely")), "artists")
-
-    narrow = heard.where(bit == 0)
-    pairs = narrow.select("userId", F.col("artist").alias("a")).join(
-        narrow.select("userId", F.col("artist").alias("b")), "userId").where("a < b").groupBy("a", "b").agg(
-        F.count("*").alias("narrow"))
-    near = pairs.select(F.inline(F.array(F.struct("a", "b", "narrow"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "narrow"))))
+    names = ordered_ids(heard.groupBy("artist").agg(F.count("*").alias("listeners"), F.bit_or(bit).alias("widely")), "artist")
+    artists = names.select(F.col("id").alias("artist"), "listeners", "widely")
 
     def score(shared):
         return shared / (F.col("listeners") + F.col("b_listeners") - shared)
@@ -54,10 +49,23 @@ def artist_similarity(events: DataFrame, k: int = 10) -> DataFrame:
         artists.select(F.col("artist").alias("a"), "listeners", "widely"), ["listeners", "widely"]).where("a != b").select(
         "a", "b", F.lit(0).cast("long").alias("narrow"))
 
+    shared = F.col("narrow") + common
+
+    # Each artist of an account takes along the account's whole list, so pairs are counted and ranked where they arise.
+    told = F.struct(F.col("id").alias("b"), F.col("listeners").cast("int").alias("b_listeners"), F.col("widely").cast("short").alias("b_widely"))
+    lists = staged(heard.where(bit == 0).join(names, "artist").groupBy("userId").agg(F.collect_list(told).alias("all")).where(
+        F.size("all") > 1), "account_lists")
+    total = lists.agg(F.sum(F.expr("bigint(size(all)) * size(all)"))).first()[0]
+    columns = ["b", "b_listeners", "b_widely"]
+    sent = dealt_for_pairs(lists.select(F.explode("all.b").alias("a"), *[F.col(f"all.{c}").alias(c) for c in columns]), "a", total)
+    pairs = sent.select("a", F.inline(F.arrays_zip(*columns))).where("a != b").groupBy("a", *columns).agg(F.count("*").alias("narrow"))
+    own = artists.withColumnRenamed("artist", "a")
+    near = _best(pairs.join(own, "a").withColumn("score", score(shared)), ["a"], [F.desc("score"), "b"], k).select("a", "b", "narrow")
+
     candidates = near.unionByName(far).groupBy("a", "b").agg(F.max("narrow").alias("narrow"))
-    known = candidates.join(artists.withColumnRenamed("artist", "a"), "a").join(artists.select(
+    known = candidates.join(own, "a").join(artists.select(
         F.col("artist").alias("b"), F.col("listeners").alias("b_listeners"), F.col("widely").alias("b_widely")), "b")
-    scored = known.withColumn("shared", F.col("narrow") + common).withColumn("score", score(F.col("shared")))
-    return _best(scored, ["a"], [F.desc("score"), "b"], k).select(
-        F.col("a").alias("artist"), "rank", F.col("b").alias("related_artist"),
-        F.col("shared").cast("long").alias("shared_listeners"), "score")
+    best = _best(known.withColumn("shared", shared).withColumn("score", score(F.col("shared"))), ["a"], [F.desc("score"), "b"], k)
+    artist, related = (names.select(F.col("id").alias(i), F.col("artist").alias(name)) for i, name in (("a", "artist"), ("b", "related_artist")))
+    return best.join(artist, "a").join(related, "b").select(
+        "artist", "rank", "related_artist", F.col("shared").cast("long").alias("shared_listeners"), "score")
