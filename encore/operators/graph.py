@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.checkpoints import checkpointed
+from encore.checkpoints import checkpointed, staged
 from encore.operators.components import connected_components
-from encore.operators.keys import previous_in_order
+from encore.operators.keys import dealt_for_pairs, ordered_ids, previous_in_order
 from encore.operators.sequences import hour_bucket
 from encore.operators.star import PLAY_PAGE
 
@@ -122,18 +122,19 @@ def coplayed_song_pairs(events: DataFrame, min_sessions: int = 3) -> DataFrame:
     """Pairs of titles played in at least `min_sessions` common sessions, with listeners.
 
     A title in fewer than min_sessions sessions cannot be in such a pair, so those titles are
-    dropped before the session self-join (the a-priori rule); the join emits each pair once
-    per session (song_a < song_b) and is counted with partial aggregation. The join key is the
-    session, not the account, so a heavy account's sessions spread over tasks; an oversized
-    session is split on both sides by adaptive execution's skew-join handling.
+    dropped first (the a-priori rule). Each title of a session then takes along the ids of the
+    titles after it, as one list, to where its pairs are counted; pairs themselves are not shuffled.
     """
     ss = session_songs(events)
-    frequent = ss.groupBy("song").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sessions).select("song")
-    kept = ss.join(frequent, "song", "left_semi")
-    a = kept.select("userId", "sessionId", F.col("song").alias("song_a"))
-    b = kept.select("userId", "sessionId", F.col("song").alias("song_b"))
-    pairs = a.join(b, ["userId", "sessionId"]).where(F.col("song_a") < F.col("song_b"))
-    counted = pairs.groupBy("song_a", "song_b").agg(
-        F.count(F.lit(1)).alias("sessions"), F.countDistinct("userId").alias("listeners")
-    )
-    return counted.where(F.col("sessions") >= min_sessions)
+    frequent = ordered_ids(ss.groupBy("song").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sessions).select("song"), "song")
+    sessions = staged(ss.join(frequent, "song").groupBy("userId", "sessionId").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(
+        F.size("ids") > 1), "session_lists")
+    total = sessions.agg(F.sum(F.expr("bigint(size(ids)) * (size(ids) - 1) div 2"))).first()[0]
+    lists = sessions.select("userId", "ids", F.posexplode("ids").alias("at", "a")).where(
+        F.col("at") + 1 < F.size("ids")).select("userId", "a", F.slice("ids", F.col("at") + 2, F.size("ids")).alias("later"))
+    pairs = dealt_for_pairs(lists, "a", total).select("a", F.explode("later").alias("b"), "userId")
+    by_account = pairs.groupBy("a", "b", "userId").agg(F.count(F.lit(1)).alias("n"))
+    counted = by_account.groupBy("a", "b").agg(F.sum("n").alias("sessions"), F.count(F.lit(1)).alias("listeners")).where(
+        F.col("sessions") >= min_sessions)
+    first, second = (frequent.select(F.col("id").alias(i), F.col("song").alias(f"song_{i}")) for i in "ab")
+    return counted.join(first, "a").join(second, "b").select("song_a", "song_b", "sessions", "listeners")

@@ -1,10 +1,11 @@
 """Pairs of titles and of artists are counted where they arise. All plays are made up."""
 
+import itertools
 import random
 import re
 from collections import defaultdict
 
-from encore.operators import similarity
+from encore.operators import graph, similarity
 from encore.schemas import STAGING_EVENTS
 
 
@@ -20,6 +21,19 @@ def _dealt_by(df, *columns):
     return len(re.findall("hashpartitioning\\(" + ", ".join(rf"{c}#\d+L?" for c in columns), plan))
 
 
+def test_titles_of_sessions(spark):
+    rows, events = _plays(spark)
+    songs, met = defaultdict(set), defaultdict(list)
+    for r in rows:
+        songs[r["userId"], r["sessionId"]].add(r["song"])
+    for (user, _), own in songs.items():
+        for pair in itertools.combinations(sorted(own), 2):
+            met[pair].append(user)
+    got = graph.coplayed_song_pairs(events, 3)
+    assert not _dealt_by(got, "song_a", "song_b")
+    assert {tuple(r) for r in got.collect()} == {(*p, len(u), len(set(u))) for p, u in met.items() if len(u) >= 3}
+
+
 def test_artists_of_accounts(spark):
     rows, events = _plays(spark)
     heard = defaultdict(set)
