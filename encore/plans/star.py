@@ -81,10 +81,7 @@ def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_songplays(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with user, song and artist attributes, never multiplied."""
-    events, songs = staged_events(spark, root), song_catalog(spark, root)
-    return star.enriched_songplays(
-        star.fact_rows(events, songs), star.build_dim_user(events), songs, star.build_dim_artist(songs)
-    )
+    return star.enriched_songplays(staged_events(spark, root), song_catalog(spark, root))
 
 
 def song_titles_and_artists(songs: DataFrame, song_ids: DataFrame) -> DataFrame:

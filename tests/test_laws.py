@@ -13,6 +13,7 @@ from encore.operators import learn as learn_operators
 from encore.plans import learn, pipeline
 from encore.plans import star as star_plans
 from encore.plans.inputs import listen_events, song_catalog, staged_events
+from encore.schemas import STAGING_EVENTS, STAGING_SONGS
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,21 @@ def test_enriched_songplays_one_row_per_fact_row(spark, odd):
     assert joined.where(~F.col("first_name").eqNullSafe(F.col("dim_first_name"))).count() == 0
 
 
+def test_enriched_songplays_joins_plays_by_account_and_title_only(spark):
+    """All rows are made up."""
+    row = lambda names, **values: tuple(values.get(n) for n in names)
+    events = spark.createDataFrame([
+        row(STAGING_EVENTS.names, page="NextSong", userId=1, ts=5000, song=song, firstName="Ann", gender="F", level="free") for song in ("x", "y", None)],
+        STAGING_EVENTS)
+    songs = spark.createDataFrame([
+        row(STAGING_SONGS.names, song_id="S", title=title, artist_id="A", artist_name="Band", year=1999) for title in ("x", "w")], STAGING_SONGS)
+    out = star.enriched_songplays(events, songs)
+    wide = [line for line in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert sum("userId" in line or "song#" in line for line in wide) == 2 and len(wide) == 4
+    got = out.select("song_id", "first_name", "gender", "title", "year", "artist_name").collect()
+    assert sorted(map(tuple, got), key=str) == [("S", "Ann", "F", "w", 1999, "Band"), *[(None, "Ann", "F", None, None, None)] * 2]
+
+
 def test_dedupe_song_catalog_keeps_whole_records(spark, odd):
     songs = song_catalog(spark, odd)
     out = star_plans.dedupe_song_catalog(spark, odd)
