@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from encore.operators import learn as learn_operators
 from encore.plans import learn, pipeline
 from encore.plans import star as star_plans
 from encore.plans.inputs import listen_events, song_catalog, staged_events
-from encore.schemas import STAGING_EVENTS, STAGING_SONGS
+from encore.schemas import LISTEN_EVENTS, STAGING_EVENTS, STAGING_SONGS
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,18 @@ def test_enriched_songplays_joins_plays_by_account_and_title_only(spark):
     assert sorted(map(tuple, got), key=str) == [("S", "Ann", "F", "w", 1999, "Band"), *[(None, "Ann", "F", None, None, None)] * 2]
 
 
+@pytest.mark.parametrize("job", [star.dedupe_events])
+def test_copies_are_dealt_out_before_they_are_grouped(spark, job):
+    """All rows are made up."""
+    rows = [(1, 0.0, "b"), (1, -0.0, "a"), (1, 2.5, "a"), (None, None, "a")]
+    events = spark.createDataFrame([tuple({"ts": ts, "length": length, "log_file": f}.get(n) for n in LISTEN_EVENTS.names) for ts, length, f in rows],
+                                   LISTEN_EVENTS)
+    out = job(events)
+    steps = re.findall("Exchange|Aggregate", out._jdf.queryExecution().executedPlan().toString())
+    assert steps.count("Exchange") == 1 and steps[-1] == "Exchange"
+    assert out.count() == (3 if job is star.dedupe_events else 1)
+
+
 def test_dedupe_song_catalog_keeps_whole_records(spark, odd):
     songs = song_catalog(spark, odd)
     out = star_plans.dedupe_song_catalog(spark, odd)
