@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import platform, region
 from encore.functions.timeparts import event_date, start_time, weekday, week_start
 from encore.operators.ranking import top_k, top_k_per_group
-from encore.operators.star import PLAY_PAGE, plays
+from encore.operators.star import PLAY_PAGE, copies_together, plays
 
 
 def _is_play() -> Column:
@@ -234,8 +234,7 @@ def late_arrival_report(events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_report(events: DataFrame, file_col: str = "log_file") -> DataFrame:
-    cols = [c for c in events.columns if c != file_col]
-    groups = events.groupBy(*cols).agg(
+    groups = copies_together(events, file_col).agg(
         F.count(F.lit(1)).alias("copies"), F.countDistinct(file_col).alias("files")
     )
     return groups.where(F.col("copies") >= 2).select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from table_checks import data_root
 from encore.operators import star
 from encore.operators import learn as learn_operators
+from encore.operators.activity import duplicate_event_report
 from encore.plans import learn, pipeline
 from encore.plans import star as star_plans
 from encore.plans.inputs import listen_events, song_catalog, staged_events
@@ -51,7 +52,7 @@ def test_enriched_songplays_joins_plays_by_account_and_title_only(spark):
     assert sorted(map(tuple, got), key=str) == [("S", "Ann", "F", "w", 1999, "Band"), *[(None, "Ann", "F", None, None, None)] * 2]
 
 
-@pytest.mark.parametrize("job", [star.dedupe_events])
+@pytest.mark.parametrize("job", [star.dedupe_events, duplicate_event_report])
 def test_copies_are_dealt_out_before_they_are_grouped(spark, job):
     """All rows are made up."""
     rows = [(1, 0.0, "b"), (1, -0.0, "a"), (1, 2.5, "a"), (None, None, "a")]
