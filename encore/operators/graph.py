@@ -97,25 +97,32 @@ def artist_transition_rank(events: DataFrame) -> DataFrame:
 
 
 def session_songs(events: DataFrame) -> DataFrame:
-    """Distinct (userId, sessionId, song) of plays in sessions of non-null accounts."""
+    """Distinct (userId, sessionId, song) of plays in sessions of non-null accounts.
+
+    Few titles come twice in a session, so plays are dealt out first; joining them before would fill memory and save nothing.
+    """
     return (
         events.where((F.col("page") == PLAY_PAGE) & F.col("userId").isNotNull() & F.col("song").isNotNull())
-        .select("userId", "sessionId", "song").distinct()
+        .select("userId", "sessionId", "song").repartition("userId", "sessionId", "song").distinct()
     )
 
 
 def coplay_components(events: DataFrame) -> DataFrame:
     """Connected clusters of titles linked by shared sessions, labelled by their least title.
 
-    Songs and sessions form one graph, so no song pairs are built. Song nodes sort before
-    session nodes, and the smallest node of a cluster is its least title.
+    Titles are numbered in their order, so the least number of a cluster is its least title. Each title of a session is linked
+    to the session's least one, so no song pairs are built and links hold two numbers.
     """
-    session = F.concat_ws("\u0001", F.lit("1"), F.col("userId").cast("string"), F.col("sessionId").cast("string"))
-    edges = session_songs(events).select(session.alias("a"), F.concat(F.lit("0"), "song").alias("b"))
-    titles = connected_components(edges).where(F.col("node").startswith("0")).select(
-        F.substring("node", 2, 1 << 30).alias("song"), F.substring("component", 2, 1 << 30).alias("component_id"))
-    sizes = titles.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return titles.join(sizes, "component_id").select("song", "component_id", "component_size")
+    plays = staged(session_songs(events), "session_songs")
+    ids = ordered_ids(plays.select("song").distinct(), "song")
+    numbered = staged(plays.join(ids, "song").select("userId", "sessionId", "id"), "session_ids")
+    first = numbered.groupBy(F.col("userId").alias("user"), F.col("sessionId").alias("session")).agg(F.min("id").alias("first"))
+    same_session = (F.col("userId") == F.col("user")) & F.col("sessionId").eqNullSafe(F.col("session"))
+    clusters = connected_components(numbered.join(first, same_session).select("first", "id"), "first", "id")
+    titles = ids.join(clusters, F.col("id") == F.col("node"), "left").select("song", F.coalesce("component", "id").alias("least"))
+    sizes = titles.groupBy("least").agg(F.count(F.lit(1)).alias("component_size"))
+    names = ids.select(F.col("id").alias("least"), F.col("song").alias("component_id"))
+    return titles.join(sizes.join(names, "least"), "least").select("song", "component_id", "component_size")
 
 
 def coplayed_song_pairs(events: DataFrame, min_sessions: int = 3) -> DataFrame:

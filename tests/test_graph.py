@@ -49,6 +49,18 @@ def test_long_chain_of_titles_is_one_cluster(spark):
     assert {(r.component_id, r.component_size) for r in got} == {("t000", 121)} and len(got) == 121
 
 
+def test_clusters_link_numbers_not_titles(spark, monkeypatch):
+    # Made-up plays: one title is alone in its session, one session has no number, and one play has no title.
+    rows = [("NextSong", 1, 1, "c"), ("NextSong", 1, 1, "b"), ("NextSong", 2, None, "c"), ("NextSong", 2, None, "d"),
+            ("NextSong", 2, 3, "a"), ("NextSong", 2, 3, None), ("Home", 2, 3, "b")]
+    events = spark.createDataFrame(rows, "page string, userId long, sessionId long, song string")
+    linked, find = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda edges, *ends: linked.append(edges) or find(edges, *ends))
+    got = sorted(tuple(r) for r in graph.coplay_components(events).collect())
+    assert got == [("a", "a", 1), ("b", "b", 3), ("c", "b", 3), ("d", "b", 3)]
+    assert [t for _, t in linked[0].dtypes] == ["bigint", "bigint"]
+
+
 def test_pagerank_on_made_up_graph(spark):
     nodes = spark.createDataFrame([(c,) for c in "abcd"], "node string")
     edges = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("a", "c", 1)],
