@@ -198,7 +198,9 @@ def erase_accounts(store: TableStore, accounts: DataFrame | None = None) -> Data
     events, fact, users = (store.read(t) for t in ("staging_events", "fact_songplay", "dim_user"))
     if accounts is None:
         accounts = events.where("page = 'Cancellation Confirmation'")
-    gone = accounts.where("userId is not null").select(F.col("userId").alias("_gone")).distinct()
+    # Kept in memory, not in a file, and counted: Spark then knows how few they are and need not shuffle the tables to find them.
+    gone = accounts.where("userId is not null").select(F.col("userId").alias("_gone")).distinct().persist()
+    gone.count()
     left = events.join(gone, F.col("userId") == F.col("_gone"), "left_anti")
     times = store.read("dim_time").join(left.select(start_time("ts").alias("start_time")).distinct(), "start_time", "left_semi")
     by_user = F.col("user_id") == F.col("_gone")
@@ -210,6 +212,7 @@ def erase_accounts(store: TableStore, accounts: DataFrame | None = None) -> Data
         ("quarantine", store.read("quarantine").join(gone, named == F.col("_gone"), "left_anti"), "replace"),
         ("fact_songplay", star.in_fact_order(fact.join(gone, by_user, "left_anti"), store.bucket("fact_songplay")), "replace")]), atomic=True,
         extra=[(t, "reset", None, None, None, None) for t in DERIVED])
+    gone.unpersist()
     older = store.delete_replaced(["staging_events", "dim_user", "dim_time", "fact_songplay", "quarantine", *DERIVED])
     if older:
         warnings.warn("these folders still hold erased accounts and must be deleted: " + ", ".join(older), stacklevel=2)

@@ -77,6 +77,18 @@ def test_erased_accounts_leave_no_row_and_no_file(spark, store):
     assert {r.table_name for r in again} == set(ALL_TABLES) and all(r.rows_before == r.rows_after for r in again)
 
 
+def test_erasure_shuffles_no_events_for_a_few_accounts(spark, store, monkeypatch):
+    plans, stage = {}, store.stage
+    monkeypatch.setattr(store, "stage", lambda t, df, *rest: plans.update({t: df._jdf.queryExecution().executedPlan().toString()}) or stage(t, df, *rest))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")  # far less than the events, far more than the accounts
+    try:
+        lasting.erase_accounts(store)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans["staging_events"] and "SortMergeJoin" not in plans["staging_events"]
+
+
 def test_erasure_reaches_quarantined_lines(spark, store):
     # Made-up rejected lines of two accounts.
     lines = spark.createDataFrame([("f", 1, '{"userId": "1", "ts": "x"}', "bad_value"), ("f", 2, '{"userId":12, "ts"', "malformed")], lasting.QUARANTINE)
