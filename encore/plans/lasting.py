@@ -26,6 +26,8 @@ LOADED_FILES = StructType().add("path", "string")
 QUARANTINE = StructType().add("path", "string").add("line_no", "long").add("text", "string").add("reason", "string")
 PLAYED_TITLES = StructType().add("song", "string").add("folder", "string")
 HELPERS = {"loaded_files": LOADED_FILES, "quarantine": QUARANTINE, "played_titles": PLAYED_TITLES, "user_state": DIM_USER_WITH_TS}
+#: What the fact needs to know of an event.
+PLAY_COLUMNS = ["page", "ts", "userId", "level", "sessionId", "location", "userAgent", "song"]
 #: Tables that other jobs fill from the others again, and that hold account ids.
 DERIVED = ["user_state", "key_counts"]
 
@@ -59,9 +61,10 @@ def add_landed_files(store: TableStore, lines: DataFrame, paths: list[str], song
 
 def _add(store: TableStore, landed: DataFrame, lines: DataFrame, paths: list[str], song_files: DataFrame) -> None:
     judged = staged(raw_json.classify_event_lines(lines, paths).withColumn("reason", F.coalesce("reason", _missing())), "lines")
-    bad_songs = staged(raw_json.validate_song_objects(song_files), "bad_song_files")
+    records = staged(raw_json.classify_song_lines(song_files), "song_records")
+    bad_songs = staged(raw_json.first_problems(records), "bad_song_files")
     events = judged.where("reason is null").select(*STAGING_EVENTS.names)
-    songs = staged(raw_json.load_song_objects(song_files.join(bad_songs, "path", "left_anti")), "songs").select(*STAGING_SONGS.names)
+    songs = staged(records.join(bad_songs, "path", "left_anti").select(*STAGING_SONGS.names), "songs")
     rejected = judged.where("reason is not null").select(F.col("log_file").alias("path"), "line_no", F.col("line").alias("text"), "reason")
     rejected = rejected.unionByName(song_files.join(bad_songs, "path").select(
         "path", F.lit(None).cast("long").alias("line_no"), F.col("body").alias("text"), "reason"))
@@ -126,7 +129,7 @@ def _fact_changes(store: TableStore, titles: DataFrame, events: DataFrame, added
     new_titles = songs.select(title).distinct()
     holding = [r.folder for r in titles.join(new_titles, "song", "left_semi").select("folder").distinct().collect()]  # folders of one table
     old = read_folders(store.spark, holding) if holding else store.spark.createDataFrame([], STAGING_EVENTS)
-    replayed = staged(star.plays(old).join(new_titles, "song", "left_semi"), "replayed")
+    replayed = staged(star.plays(old).select(*PLAY_COLUMNS).join(new_titles, "song", "left_semi"), "replayed")
     fresh = star.fact_rows(events, old_songs.unionByName(songs), checked=True).unionByName(star.fact_rows(replayed, songs, checked=True))
     first_id = max_value(store.read("fact_songplay"), "songplay_id") + 1
     matched, order = F.col("song_id").isNotNull(), ["user_id", "start_time"]

@@ -89,6 +89,14 @@ def test_erasure_shuffles_no_events_for_a_few_accounts(spark, store, monkeypatch
     assert "BroadcastHashJoin" in plans["staging_events"] and "SortMergeJoin" not in plans["staging_events"]
 
 
+def test_song_files_are_parsed_once(spark, store, monkeypatch):
+    root, parsed, classify = data_root("sf0.001"), [], raw_json.classify_song_lines
+    monkeypatch.setattr(raw_json, "classify_song_lines", lambda *given: parsed.append(1) or classify(*given))
+    paths = raw_json.ordered_paths(read_table(spark, root, "jsonpaths"))
+    lasting.add_landed_files(store, read_table(spark, root, "event_json"), paths, read_table(spark, root, "song_json"))
+    assert len(parsed) == 1
+
+
 def test_erasure_reaches_quarantined_lines(spark, store):
     # Made-up rejected lines of two accounts.
     lines = spark.createDataFrame([("f", 1, '{"userId": "1", "ts": "x"}', "bad_value"), ("f", 2, '{"userId":12, "ts"', "malformed")], lasting.QUARANTINE)
