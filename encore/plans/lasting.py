@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from encore.checkpoints import staged
 from encore.functions.timeparts import file_date, start_time
 from encore.operators import incremental, star
+from encore.operators.keys import with_row_ids
 from encore.plans.pipeline import (
     DIM_USER_WITH_TS, build_from_raw, numbered_fact, publish_in_order, stage_in_parallel, star_tables)
 from encore.schemas import ALL_TABLES, LISTEN_EVENTS, SORT_KEYS, STAGING_EVENTS, STAGING_SONGS
@@ -181,10 +182,11 @@ def reload_period(store: TableStore, lines: DataFrame, paths: list[str], first:
     events = store.stage("staging_events", stays.unionByName(corrected), "replace")
     remaining = store.spark.read.schema(LISTEN_EVENTS).parquet(events[2])
     built = star_tables(remaining, store.read("staging_songs"))
+    fact = star.stored_fact_rows(remaining, store.read("staging_songs"), store.bucket("fact_songplay"))
     writes = stage_in_parallel(store, [
         ("dim_user", built["dim_user"], "replace", SORT_KEYS["dim_user"]),
         ("dim_time", built["dim_time"], "replace", SORT_KEYS["dim_time"]),
-        ("fact_songplay", numbered_fact(built["fact_songplay"], 0, store.bucket("fact_songplay")), "replace")])
+        ("fact_songplay", with_row_ids(fact, "songplay_id"), "replace")])
     publish_in_order(store, writes, atomic=True, extra=[events])
     return store.read("fact_songplay").drop("songplay_id")
 

@@ -108,7 +108,8 @@ def write_star(store: TableStore, events: DataFrame, songs: DataFrame, mode: str
         df = built[name]
         if name == "fact_songplay":
             base = 0 if mode == "replace" else max_value(store.read(name), "songplay_id") + 1
-            writes.append((name, numbered_fact(df, base, store.bucket(name)), mode, None, run_id, True))
+            fact = with_row_ids(star.stored_fact_rows(events, songs, store.bucket(name)), "songplay_id", base)
+            writes.append((name, fact, mode, None, run_id, True))
         else:
             writes.append((name, df, mode, SORT_KEYS[name], run_id, True))
     publish_in_order(store, stage_in_parallel(store, writes), atomic)

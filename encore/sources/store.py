@@ -239,7 +239,8 @@ class TableStore:
         return F.pmod(F.hash(key), F.lit(count)) if key else None
 
     def _save(self, table: str, df: DataFrame, location: str, *parts: str) -> None:
-        writer = df.write.partitionBy(*parts) if parts else df.write
+        writer = df.write.option("compression", "zstd")
+        writer = writer.partitionBy(*parts) if parts else writer
         if table not in self.buckets:
             writer.parquet(location)
             return
